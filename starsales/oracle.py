@@ -1,0 +1,25 @@
+"""Reference SQL kept beside the operators, as a cross-check of their results.
+
+Each ``sql/<name>.sql`` file next to an operator module states in plain SQL
+(DuckDB dialect, over views named after the stored tables) what the operator
+of that name returns.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGES = ("starsales.operators",)
+
+
+def reference_sql() -> dict[str, str]:
+    """All reference SQL texts by operator name."""
+    out: dict[str, str] = {}
+    for package in _PACKAGES:
+        folder = resources.files(package) / "sql"
+        if not folder.is_dir():
+            continue
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+            if entry.name.endswith(".sql"):
+                out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
