@@ -25,7 +25,7 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """Month-first ``M/d/yyyy`` text to a date; NULL unless a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(_MONTH_FIRST), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(_MONTH_FIRST), F.try_to_date(c, "M/d/yyyy"))
 
 
 def parse_decimal(c: str | Column, dtype=MONEY) -> Column:
