@@ -22,7 +22,7 @@ from starsales.schema import LENGTH_LIMITS, TYPED_COLUMNS
 from starsales.sources.star import read_customers, read_export, read_fact, read_products
 
 
-def _violations() -> list[Column]:
+def domain_violations() -> list[Column]:
     """One struct per checked column: its problem, or NULL when the value is fine."""
     checks = []
     for column, limit in LENGTH_LIMITS.items():
@@ -40,7 +40,7 @@ def _violations() -> list[Column]:
 
 def has_violation() -> Column:
     """True when any column of the export row fails its domain check."""
-    return F.exists(F.array(*_violations()), lambda v: v.isNotNull())
+    return F.exists(F.array(*domain_violations()), lambda v: v.isNotNull())
 
 
 def check_domains(raw: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def check_domains(raw: DataFrame) -> DataFrame:
     One row per (file, line, column); exact repeated rows are reported once.
     All checks run in one pass over the export.
     """
-    found = F.filter(F.array(*_violations()), lambda v: v.isNotNull())
+    found = F.filter(F.array(*domain_violations()), lambda v: v.isNotNull())
     return (raw.select("source_file", "line_no", "row_id", F.explode(found).alias("v"))
             .select("source_file", "line_no", "row_id", "v.column_name", "v.problem", "v.value")
             .dropDuplicates(["source_file", "line_no", "column_name"]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("starsales.operators",)
+_PACKAGES = ("starsales.operators", "starsales.plans")
 
 
 def reference_sql() -> dict[str, str]:
