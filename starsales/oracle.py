@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("starsales.operators", "starsales.plans")
+_PACKAGES = ("starsales.operators", "starsales.plans", "starsales.streaming")
 
 
 def reference_sql() -> dict[str, str]:

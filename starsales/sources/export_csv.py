@@ -1,18 +1,27 @@
 """Reading delivered CSV export files.
 
 Export files are UTF-8 CSV with a header line and usually a byte-order mark.
-Columns are picked by header name, so their order in a file does not matter
-and extra columns are ignored.  Fields holding commas, quotes or line breaks
-are quoted with inner quotes doubled; an empty field is NULL.  Every value is
-kept as text: typing happens in ``conform_sales_export``, where bad values
-become NULL and ``check_domains`` reports them.
+Columns are picked by header name, each file by its own header, so the column
+order may differ from file to file and extra columns are ignored.  Fields
+holding commas, quotes or line breaks are quoted with inner quotes doubled; an
+empty field is NULL.  Every value is kept as text: typing happens in
+``conform_sales_export``, where bad values become NULL and ``check_domains``
+reports them.
+
+Spark's CSV reader takes the header of one file and applies it by position to
+all files, so here the files are read by position instead, each file's first
+row is taken as its header, and every business column is looked up by name in
+its own file's header.  The per-file headers form a small table (one row per
+file) that meets the data rows in a join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starsales.functions.joins import broadcast_if_bounded
 from starsales.schema import EXPORT_HEADERS
 
 # Optional delivery columns a landing process may add to each file.  When a
@@ -20,27 +29,52 @@ from starsales.schema import EXPORT_HEADERS
 DELIVERY_HEADERS = {"Source File": "source_file", "Line No": "line_no",
                     "Exported At": "exported_at"}
 
+# Most columns a file may have; business columns must lie within them.
+MAX_COLUMNS = 128
 
-def _read_text_csv(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
+_BOM = "\ufeff"
+
+
+def _cells(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
+    """Every CSV record of every file as an array of cells, in file order."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
     # multiLine keeps quoted line breaks inside one field; each file is then
     # read by a single task, so parallelism comes from the number of files
     # (one per delivery).
-    return (spark.read.option("header", True).option("multiLine", multi_line)
-            .option("escape", '"').option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").csv(path))
-
-
-def _business_columns(df: DataFrame) -> list:
-    missing = [h for h in EXPORT_HEADERS if h not in df.columns]
-    if missing:
-        raise ValueError(f"export files lack the headers {missing}")
-    return [F.col(f"`{header}`").alias(name) for header, name in EXPORT_HEADERS.items()]
+    return (spark.read.schema(schema).option("header", False).option("multiLine", multi_line)
+            .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+            .csv(path)
+            .select(F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("cells"),
+                    F.col("_metadata.file_path").alias("_file"),
+                    F.col("_metadata.file_modification_time").alias("_modified"),
+                    F.monotonically_increasing_id().alias("_pos")))
+
+
+def _named(cells: DataFrame) -> DataFrame:
+    """Data rows with each file's header attached."""
+    headers = (cells.groupBy("_file")
+               .agg(F.min_by("cells", "_pos").alias("_header"), F.min("_pos").alias("_header_pos"))
+               .select("_file", "_header_pos",
+                       F.transform("_header", lambda h: F.trim(F.regexp_replace(h, f"^{_BOM}", "")))
+                       .alias("_header")))
+    missing = F.filter(F.array(*[F.lit(h) for h in EXPORT_HEADERS]),
+                       lambda h: ~F.array_contains(F.col("_header"), h))
+    bad = headers.select("_file", missing.alias("missing")).where(F.size("missing") > 0).first()
+    if bad is not None:
+        raise ValueError(f"export file {bad['_file']} lacks the headers {bad['missing']}")
+    return (cells.join(broadcast_if_bounded(headers), "_file")
+            .where(F.col("_pos") != F.col("_header_pos")))
+
+
+def _by_header(header: str):
+    index = F.array_position(F.col("_header"), F.lit(header)).cast("int")
+    return F.when(index > 0, F.try_element_at(F.col("cells"), index))
 
 
 def read_sales_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """The 21 business columns of every data line, as text, by header name."""
-    df = _read_text_csv(spark, path, multi_line)
-    return df.select(*_business_columns(df))
+    rows = _named(_cells(spark, path, multi_line))
+    return rows.select(*[_by_header(h).alias(name) for h, name in EXPORT_HEADERS.items()])
 
 
 def read_delivered_csv(spark: SparkSession, path: str | list[str],
@@ -51,15 +85,10 @@ def read_delivered_csv(spark: SparkSession, path: str | list[str],
     delivery columns when present; otherwise from the file's path and
     modification time, with ``line_no`` NULL.
     """
-    df = _read_text_csv(spark, path, multi_line)
-    present = set(df.columns)
-
-    def delivery(header: str, fallback):
-        return F.col(f"`{header}`") if header in present else fallback
-
-    return df.select(
-        *_business_columns(df),
-        delivery("Source File", F.col("_metadata.file_path")).cast("string").alias("source_file"),
-        delivery("Line No", F.lit(None)).cast("bigint").alias("line_no"),
-        delivery("Exported At", F.col("_metadata.file_modification_time"))
-        .cast("timestamp").alias("exported_at"))
+    rows = _named(_cells(spark, path, multi_line))
+    return rows.select(
+        *[_by_header(h).alias(name) for h, name in EXPORT_HEADERS.items()],
+        F.coalesce(_by_header("Source File"), F.col("_file")).alias("source_file"),
+        _by_header("Line No").cast("bigint").alias("line_no"),
+        F.coalesce(_by_header("Exported At").cast("timestamp"), F.col("_modified"))
+        .alias("exported_at"))
