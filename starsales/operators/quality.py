@@ -22,25 +22,39 @@ from starsales.schema import LENGTH_LIMITS, TYPED_COLUMNS
 from starsales.sources.star import read_customers, read_export, read_fact, read_products
 
 
+def _checks() -> list[tuple[str, str, Column]]:
+    """(column, problem, failing condition) for every checked column."""
+    checks = [(column, "too_long", F.length(F.col(column)) > limit)
+              for column, limit in LENGTH_LIMITS.items()]
+    checks += [(column, "invalid", F.col(column).isNotNull() & typed_value(column).isNull())
+               for column in TYPED_COLUMNS]
+    return checks
+
+
 def domain_violations() -> list[Column]:
     """One struct per checked column: its problem, or NULL when the value is fine."""
-    checks = []
-    for column, limit in LENGTH_LIMITS.items():
-        bad = F.length(F.col(column)) > limit
-        checks.append(F.when(bad, F.struct(F.lit(column).alias("column_name"),
-                                           F.lit("too_long").alias("problem"),
-                                           F.col(column).alias("value"))))
-    for column in TYPED_COLUMNS:
-        bad = F.col(column).isNotNull() & typed_value(column).isNull()
-        checks.append(F.when(bad, F.struct(F.lit(column).alias("column_name"),
-                                           F.lit("invalid").alias("problem"),
-                                           F.col(column).alias("value"))))
-    return checks
+    return [F.when(bad, F.struct(F.lit(column).alias("column_name"),
+                                 F.lit(problem).alias("problem"),
+                                 F.col(column).alias("value")))
+            for column, problem, bad in _checks()]
 
 
 def has_violation() -> Column:
-    """True when any column of the export row fails its domain check."""
-    return F.exists(F.array(*domain_violations()), lambda v: v.isNotNull())
+    """True when any column of the export row fails its domain check.
+
+    A plain disjunction, so it stays inside whole-stage code generation.
+    """
+    out = F.lit(False)
+    for _, _, bad in _checks():
+        out = out | F.coalesce(bad, F.lit(False))
+    return out
+
+
+def violation_reasons() -> Column:
+    """``problem:column`` for each failed check, plus ``missing:row_id``."""
+    return F.array_compact(F.array(
+        *[F.when(bad, F.lit(f"{problem}:{column}")) for column, problem, bad in _checks()],
+        F.when(parse_row_id("row_id").isNull(), F.lit("missing:row_id"))))
 
 
 def check_domains(raw: DataFrame) -> DataFrame:
@@ -49,10 +63,12 @@ def check_domains(raw: DataFrame) -> DataFrame:
     ``too_long`` for text over its limit in characters; ``invalid`` for a
     present typed value that does not convert.  NULLs are never violations.
     One row per (file, line, column); exact repeated rows are reported once.
-    All checks run in one pass over the export.
+    All checks run in one pass over the export: rows that pass are dropped
+    first, and only failing rows are unfolded into one row per check.
     """
-    found = F.filter(F.array(*domain_violations()), lambda v: v.isNotNull())
-    return (raw.select("source_file", "line_no", "row_id", F.explode(found).alias("v"))
+    return (raw.where(has_violation())
+            .select("source_file", "line_no", "row_id", F.explode(F.array(*domain_violations())).alias("v"))
+            .where(F.col("v").isNotNull())
             .select("source_file", "line_no", "row_id", "v.column_name", "v.problem", "v.value")
             .dropDuplicates(["source_file", "line_no", "column_name"]))
 

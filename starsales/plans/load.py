@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starsales.functions.parsing import parse_row_id
 from starsales.operators.modelling import (
     build_dim_customers, build_dim_products, build_fact_lines, conform_sales_export)
-from starsales.operators.quality import domain_violations, has_violation
+from starsales.operators.quality import has_violation, violation_reasons
 from starsales.schema import DELIVERY_ORDER, EXPORT_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from starsales.session import output_root
 from starsales.sources.export_csv import read_delivered_csv
@@ -81,22 +81,19 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     exact copies count once.  Among the remaining rows, a row id on several
     rows keeps only its latest delivery and the others are ``superseded``.
     """
-    reasons = F.filter(
-        F.array(*[F.when(v.isNotNull(), F.concat_ws(":", v["problem"], v["column_name"]))
-                  for v in domain_violations()],
-                F.when(parse_row_id("row_id").isNull(), F.lit("missing:row_id"))),
-        lambda r: r.isNotNull())
-    lines = (raw.dropDuplicates(["source_file", "line_no"])
-             .withColumn("reasons", reasons))
+    lines = raw.dropDuplicates(["source_file", "line_no"]).withColumn(
+        "_set_aside", has_violation() | parse_row_id("row_id").isNull())
     # Each row id has only its few restatements, so this window has no hot key.
     delivery = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
-    ranked = (lines.where(F.size("reasons") == 0)
+    ranked = (lines.where(~F.col("_set_aside")).drop("_set_aside")
               .withColumn("_kept", delivery == F.max(delivery).over(
                   Window.partitionBy(parse_row_id("row_id")))))
-    kept = ranked.where("_kept").drop("_kept", "reasons")
+    kept = ranked.where("_kept").drop("_kept")
     superseded = (ranked.where(~F.col("_kept")).drop("_kept")
                   .withColumn("reasons", F.array(F.lit("superseded"))))
-    quarantine = (lines.where(F.size("reasons") > 0).unionByName(superseded)
+    bad = (lines.where(F.col("_set_aside")).drop("_set_aside")
+           .withColumn("reasons", violation_reasons()))
+    quarantine = (bad.unionByName(superseded)
                   .select("source_file", "line_no", *EXPORT_COLUMNS, "exported_at", "reasons"))
     return kept, quarantine
 

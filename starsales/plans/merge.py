@@ -28,14 +28,19 @@ from starsales.operators.reports import monthly_sales_trend
 from starsales.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DELIVERY_ORDER, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
     PRODUCT_COLUMNS)
-from starsales.session import output_root
+from starsales.session import checkpoint_root, output_root
 from starsales.sources.star import Star, read_export, read_star, write_table
 
 
 def qualifying_rows(raw: DataFrame) -> DataFrame:
-    """Conformed export rows that pass every check, exact copies once."""
+    """Conformed export rows that pass every check.
+
+    Exact copies of a file line are kept: they carry the same values and the
+    same delivery key, so latest-wins and first-row-wins pick the same values
+    whether one copy or several are present, and no shuffle is spent on
+    removing them.
+    """
     return (raw.where(~has_violation())
-            .dropDuplicates(["source_file", "line_no"])
             .transform(conform_sales_export)
             .where(F.col("row_id").isNotNull()))
 
@@ -61,9 +66,17 @@ def new_dimension_rows(rows: DataFrame, stored: DataFrame, key: str,
     return first.join(stored.select(key), key, "left_anti")
 
 
-def upsert_star(star: Star, raw: DataFrame) -> Star:
-    """The star after merging the delivered export ``raw`` (lazy)."""
+def upsert_star(star: Star, raw: DataFrame, checkpoint: bool = False) -> Star:
+    """The star after merging the delivered export ``raw``.
+
+    With ``checkpoint`` the qualifying export rows are computed once and
+    saved to the session's checkpoint folder, cutting their lineage: the
+    fact and both dimensions then read them instead of re-parsing the export.
+    """
     rows = qualifying_rows(raw)
+    if checkpoint:
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
     fact = merge_fact(star.fact, latest_versions(rows))
     customers = star.customers.select(*CUSTOMER_COLUMNS).unionByName(
         new_dimension_rows(rows, star.customers, "customer_id", CUSTOMER_ATTRIBUTES))
@@ -91,7 +104,7 @@ def upsert_export_into_star(spark: SparkSession, source: str, target: str,
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("target must differ from source")
     raw = export if export is not None else read_export(spark, source)
-    write_star(upsert_star(read_star(spark, source), raw), target)
+    write_star(upsert_star(read_star(spark, source), raw, checkpoint=True), target)
     return read_star(spark, target).fact
 
 
