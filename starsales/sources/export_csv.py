@@ -58,7 +58,7 @@ def _named(cells: DataFrame) -> DataFrame:
                        F.transform("_header", lambda h: F.trim(F.regexp_replace(h, f"^{_BOM}", "")))
                        .alias("_header")))
     missing = F.filter(F.array(*[F.lit(h) for h in EXPORT_HEADERS]),
-                       lambda h: ~F.array_contains(F.col("_header"), h))
+                       lambda h: F.array_position(F.col("_header"), h) == 0)
     bad = headers.select("_file", missing.alias("missing")).where(F.size("missing") > 0).first()
     if bad is not None:
         raise ValueError(f"export file {bad['_file']} lacks the headers {bad['missing']}")
