@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators, as a cross-check of their results.
+"""Expected-result SQL kept beside the operators, as a cross-check of their results.
 
 Each ``sql/<name>.sql`` file next to an operator module states in plain SQL
 (DuckDB dialect, over views named after the stored tables) what the operator
@@ -12,8 +12,8 @@ from importlib import resources
 _PACKAGES = ("starsales.operators", "starsales.plans", "starsales.streaming")
 
 
-def reference_sql() -> dict[str, str]:
-    """All reference SQL texts by operator name."""
+def expected_sql() -> dict[str, str]:
+    """All expected-result SQL texts by operator name."""
     out: dict[str, str] = {}
     for package in _PACKAGES:
         folder = resources.files(package) / "sql"

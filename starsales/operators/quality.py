@@ -22,7 +22,7 @@ from starsales.schema import LENGTH_LIMITS, TYPED_COLUMNS
 from starsales.sources.star import read_customers, read_export, read_fact, read_products
 
 
-def _checks() -> list[tuple[str, str, Column]]:
+def _domain_checks() -> list[tuple[str, str, Column]]:
     """(column, problem, failing condition) for every checked column."""
     checks = [(column, "too_long", F.length(F.col(column)) > limit)
               for column, limit in LENGTH_LIMITS.items()]
@@ -36,7 +36,7 @@ def domain_violations() -> list[Column]:
     return [F.when(bad, F.struct(F.lit(column).alias("column_name"),
                                  F.lit(problem).alias("problem"),
                                  F.col(column).alias("value")))
-            for column, problem, bad in _checks()]
+            for column, problem, bad in _domain_checks()]
 
 
 def has_violation() -> Column:
@@ -45,7 +45,7 @@ def has_violation() -> Column:
     A plain disjunction, so it stays inside whole-stage code generation.
     """
     out = F.lit(False)
-    for _, _, bad in _checks():
+    for _, _, bad in _domain_checks():
         out = out | F.coalesce(bad, F.lit(False))
     return out
 
@@ -53,7 +53,7 @@ def has_violation() -> Column:
 def violation_reasons() -> Column:
     """``problem:column`` for each failed check, plus ``missing:row_id``."""
     return F.array_compact(F.array(
-        *[F.when(bad, F.lit(f"{problem}:{column}")) for column, problem, bad in _checks()],
+        *[F.when(bad, F.lit(f"{problem}:{column}")) for column, problem, bad in _domain_checks()],
         F.when(parse_row_id("row_id").isNull(), F.lit("missing:row_id"))))
 
 
