@@ -34,14 +34,15 @@ def with_zscore(df: DataFrame, *cols: str, threshold: float = 2.0) -> DataFrame:
         F.struct(F.avg(_as_double(c)).alias("mean"),
                  F.stddev_samp(_as_double(c)).alias("sd")).alias(c)
         for c in cols]).alias("stats"))
-    scalar = stats.scalar()
-    out = df
+    # Bound to one column so the subquery is planned (and its scan run) once;
+    # the scores below read the column.
+    out = df.withColumn("_zstats", stats.scalar())
     for c in cols:
-        z = _score(_as_double(c), scalar[c]["mean"], scalar[c]["sd"])
+        z = _score(_as_double(c), F.col("_zstats")[c]["mean"], F.col("_zstats")[c]["sd"])
         out = out.withColumn(f"{c}_zscore", z)
         out = out.withColumn(f"{c}_is_outlier",
                              F.coalesce(F.abs(F.col(f"{c}_zscore")) > F.lit(threshold), F.lit(False)))
-    return out
+    return out.drop("_zstats")
 
 
 def with_group_zscore(df: DataFrame, col: str, group_cols: list[str],
