@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsales.schema import CUSTOMER_ATTRIBUTES
-from starsales.session import output_root
+from starsales.session import checkpoint_root, output_root
 from starsales.sources.star import read_customers, read_export, write_table
 
 # Width of a chunk of delivery time, in seconds.
@@ -47,13 +47,21 @@ def _events(customers: DataFrame, raw: DataFrame) -> DataFrame:
     return stored.unionByName(delivered)
 
 
-def customer_dim_history(customers: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every customer's attribute versions; see the module docstring."""
+def customer_dim_history(customers: DataFrame, raw: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Every customer's attribute versions; see the module docstring.
+
+    The chunk-windowed rows feed both the chunk summary and the final
+    versions; with ``checkpoint`` they are computed and shuffled once, saved
+    to the session's checkpoint folder, and read by both.
+    """
     in_chunk = Window.partitionBy("customer_id", "chunk").orderBy("seq")
     rows = (_events(customers, raw)
             .withColumn("_rn", F.row_number().over(in_chunk))
             .withColumn("_inner_start",
                         (F.col("_rn") > 1) & ~F.col("attrs").eqNullSafe(F.lag("attrs").over(in_chunk))))
+    if checkpoint:
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
 
     summary = (rows.groupBy("customer_id", "chunk")
                .agg(F.min_by("attrs", "seq").alias("first_attrs"),
