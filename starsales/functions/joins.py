@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast on purpose.  Small
-# key sets (an export batch's row ids, the ids that fail a check) are usually
-# far below this; above it the planner's own choice (sort-merge with adaptive
-# skew splitting) is kept.
-BROADCAST_ROW_LIMIT = 2_000_000
+from starsales.session import checkpoint_root
+
+# Largest number of rows a side may have to be broadcast on purpose.  The
+# sides measured here are reduced key sets (an export's row ids with a few
+# values, one header row per file): at a few dozen bytes a row this keeps a
+# broadcast under roughly a hundred megabytes.  Above it the planner's own
+# choice (sort-merge with adaptive skew splitting) is kept.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """``df``, saved once, and marked for broadcast when it has at most ``max_rows`` rows.
 
-    The check is a count over ``df`` (which should be a small, already reduced
-    frame, such as a set of keys); if it passes, the frame is broadcast so the
-    large side of the join is never shuffled.
+    The frame is checkpointed to the session's checkpoint folder first, so
+    counting it is cheap and the join reads the saved rows instead of
+    recomputing them; if the count passes, the frame is broadcast so the large
+    side of the join is never shuffled.
     """
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved
