@@ -112,6 +112,25 @@ def check_primary_keys(raw: DataFrame, fact: DataFrame, customers: DataFrame,
             .unionByName(stored_dimension("dim_products", "product_id", products)))
 
 
+def check_star_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Primary-key problems inside a stored star: NULL or repeated keys per table.
+
+    One row per (table_name, key_value, problem) with the number of rows
+    carrying it; a clean star gives none.
+    """
+    def problems(name: str, key: str, df: DataFrame) -> DataFrame:
+        counts = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
+            F.count(F.lit(1)).alias("row_count"))
+        return (counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+                .select(F.lit(name).alias("table_name"), "key_value",
+                        F.when(F.col("key_value").isNull(), F.lit("null"))
+                        .otherwise(F.lit("repeated")).alias("problem"), "row_count"))
+
+    return (problems("fact_orders", "row_id", fact)
+            .unionByName(problems("dim_customers", "customer_id", customers))
+            .unionByName(problems("dim_products", "product_id", products)))
+
+
 def check_foreign_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Stored lines whose non-null customer or product id names no dimension row.
 

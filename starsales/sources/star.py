@@ -56,6 +56,25 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_export")
 
 
+def read_star_tables(spark: SparkSession, database: str) -> Star:
+    """Open the star from catalog tables ``<database>.<table>``."""
+    return Star(fact=spark.table(f"{database}.fact_orders"),
+                customers=spark.table(f"{database}.dim_customers"),
+                products=spark.table(f"{database}.dim_products"))
+
+
+def write_star_tables(star: Star, database: str, mode: str = "overwrite") -> None:
+    """Save the star as catalog tables, customers, then products, then order lines.
+
+    For a metastore-backed deployment where readers find the tables by name.
+    """
+    spark = star.fact.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    star.customers.write.mode(mode).format("parquet").saveAsTable(f"{database}.dim_customers")
+    star.products.write.mode(mode).format("parquet").saveAsTable(f"{database}.dim_products")
+    star.fact.write.mode(mode).format("parquet").saveAsTable(f"{database}.fact_orders")
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
     """Write ``df`` as table ``name`` under ``root`` and return its path."""
     path = table_path(root, name)

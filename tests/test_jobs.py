@@ -147,3 +147,17 @@ def test_trend_refresh_uses_merged_lines(spark, scratch):
     assert [r.order_month for r in trend.collect()] == [
         dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 4, 1), dt.date(2020, 5, 1)]
     assert trend.agg(F.sum("total_sales")).first()[0] is not None
+
+
+def test_star_key_check_and_catalog_tables(spark, scratch):
+    from starsales.operators.quality import check_star_keys
+    from starsales.sources.star import read_star_tables, write_star_tables
+    source = stored_star(spark, os.path.join(scratch, "s0"), SIX_LINES)
+    star = read_star(spark, source)
+    assert check_star_keys(star.fact, star.customers, star.products).count() == 0
+    doubled = star.fact.unionByName(star.fact.where("row_id = 3"))
+    got = [tuple(r) for r in check_star_keys(doubled, star.customers, star.products).collect()]
+    assert got == [("fact_orders", "3", "repeated", 2)]
+    write_star_tables(star, "star_test")
+    again = read_star_tables(spark, "star_test")
+    assert sorted(map(tuple, again.fact.collect())) == sorted(map(tuple, star.fact.collect()))
