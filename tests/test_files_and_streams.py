@@ -146,3 +146,30 @@ def test_stream_trend_and_alerts(spark, scratch):
     keys = sorted((r.source_file, r.line_no) for r in alerts.collect())
     assert keys == sorted((r.source_file, r.line_no) for r in again.collect())
     assert keys == [("d1.csv", 2), ("d1.csv", 3), ("d1.csv", 4), ("d2.csv", 2), ("d3.csv", 2)]
+
+
+def test_stream_trend_moves_restated_rows_and_replays(spark, scratch):
+    from starsales.operators.modelling import conform_sales_export
+    from starsales.operators.quality import has_violation
+    from starsales.operators.reports import monthly_sales_trend
+    from starsales.plans.merge import latest_versions
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    target = os.path.join(scratch, "trend")
+    day = dt.datetime(2022, 1, 3, 6)
+    moved = list(SIX_LINES[5])          # row 6, May 2020, restated into January
+    moved[2], moved[3] = "1/20/2020", "1/22/2020"
+    landing_file(landing, "e1.csv", SIX_LINES, day)
+    export_stream.stream_monthly_trend(spark, landing, target, files_per_batch=1)
+    landing_file(landing, "e2.csv", [moved], day + dt.timedelta(days=1))
+    export_stream.stream_monthly_trend(spark, landing, target, files_per_batch=1)
+    commits = os.path.join(target, "_checkpoints", "monthly_trend", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    got = export_stream.stream_monthly_trend(spark, landing, target, files_per_batch=1)
+    rows = conform_sales_export(batch_export(spark, landing).where(~has_violation()))
+    want = monthly_sales_trend(latest_versions(rows.where(F.col("order_date").isNotNull())))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert dt.date(2020, 5, 1) not in [r.order_month for r in got.collect()]
