@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starsales.functions.measures import month_start, totals
 from starsales.functions.zscore import with_group_zscore, with_zscore
 from starsales.schema import TOTAL
+from starsales.session import checkpoint_root
 from starsales.sources.star import read_customers, read_fact
 
 LINE_COLUMNS = ["row_id", "order_id", "order_date", "sales", "discount", "profit"]
@@ -136,13 +137,17 @@ def latest_growth(fact: DataFrame) -> DataFrame:
 def customer_sales_outliers(fact: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Flag customers whose total sales lie more than ``threshold`` deviations out.
 
-    From the fact alone, so customers missing from the dimension count.
+    From the fact alone, so customers missing from the dimension count.  The
+    per-customer totals feed both the scores and their mean and deviation, so
+    they are computed once and saved to the session's checkpoint folder
+    rather than aggregating the fact twice.
     """
     per_customer = (fact.where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("line_count"),
                          F.sum("sales").cast(TOTAL).alias("total_sales")))
-    return with_zscore(per_customer, "total_sales", threshold=threshold)
+    checkpoint_root(fact.sparkSession)
+    return with_zscore(per_customer.checkpoint(eager=True), "total_sales", threshold=threshold)
 
 
 def region_month_outliers(fact: DataFrame, customers: DataFrame,
