@@ -23,7 +23,7 @@ from starsales.operators.modelling import (
     build_dim_customers, build_dim_products, build_fact_lines, conform_sales_export)
 from starsales.operators.quality import has_violation, violation_reasons
 from starsales.schema import DELIVERY_ORDER, EXPORT_COLUMNS, FACT_COLUMNS, STAR_TABLES
-from starsales.session import output_root
+from starsales.session import checkpoint_root, output_root
 from starsales.sources.export_csv import read_delivered_csv
 from starsales.sources.star import read_export, write_table
 
@@ -74,20 +74,28 @@ def load_sales_export_job(spark: SparkSession, source: str) -> DataFrame:
                              f"{output_root(spark)}/loaded_star")
 
 
-def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_split(raw: DataFrame, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the export into rows to load and quarantined rows with reasons.
 
     A row is quarantined when a domain check fails or its row id is missing;
     exact copies count once.  Among the remaining rows, a row id on several
     rows keeps only its latest delivery and the others are ``superseded``.
+    With ``checkpoint`` the de-duplicated lines and the ranked rows are saved
+    once to the session's checkpoint folder, so the four tables written from
+    them do not repeat those shuffles.
     """
     lines = raw.dropDuplicates(["source_file", "line_no"]).withColumn(
         "_set_aside", has_violation() | parse_row_id("row_id").isNull())
+    if checkpoint:
+        checkpoint_root(raw.sparkSession)
+        lines = lines.checkpoint(eager=True)
     # Each row id has only its few restatements, so this window has no hot key.
     delivery = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
     ranked = (lines.where(~F.col("_set_aside")).drop("_set_aside")
               .withColumn("_kept", delivery == F.max(delivery).over(
                   Window.partitionBy(parse_row_id("row_id")))))
+    if checkpoint:
+        ranked = ranked.checkpoint(eager=True)
     kept = ranked.where("_kept").drop("_kept")
     superseded = (ranked.where(~F.col("_kept")).drop("_kept")
                   .withColumn("reasons", F.array(F.lit("superseded"))))
@@ -104,7 +112,7 @@ def load_export_with_quarantine(spark: SparkSession, raw: DataFrame, target: str
     Writes the quarantine first, then customers, products and order lines.
     Returns one row per written table with its row count.
     """
-    kept, quarantine = quarantine_split(raw)
+    kept, quarantine = quarantine_split(raw, checkpoint=True)
     counts = {}
     for name, df in (("quarantine", quarantine),
                      ("dim_customers", build_dim_customers(kept)),
