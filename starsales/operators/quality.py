@@ -157,3 +157,8 @@ def check_primary_keys_job(spark: SparkSession, source: str) -> DataFrame:
 def check_foreign_keys_job(spark: SparkSession, source: str) -> DataFrame:
     return check_foreign_keys(read_fact(spark, source), read_customers(spark, source),
                               read_products(spark, source))
+
+
+def check_star_keys_job(spark: SparkSession, source: str) -> DataFrame:
+    return check_star_keys(read_fact(spark, source), read_customers(spark, source),
+                           read_products(spark, source))
