@@ -119,12 +119,18 @@ def region_category_performance(fact: DataFrame, customers: DataFrame,
                                 products: DataFrame) -> DataFrame:
     """Totals for each (customer region, product category) pair that occurs.
 
+    The (customer, product) pairs are nearly as many as the lines, so the
+    fact is reduced by (customer, category) instead: the category is attached
+    first (the product dimension is the smaller one), the lines collapse to a
+    few rows per customer, and only those meet the customer dimension.
     Sorted by region, then sales descending.
     """
-    pairs = _by_key(fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()),
-                    ["customer_id", "product_id"])
-    return (pairs.join(customers.select("customer_id", "region"), "customer_id")
-            .join(products.select("product_id", "category"), "product_id")
+    per_customer_category = (
+        fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("customer_id", "product_id", "sales", "profit")
+        .join(products.select("product_id", "category"), "product_id")
+        .groupBy("customer_id", "category").agg(*totals()))
+    return (per_customer_category.join(customers.select("customer_id", "region"), "customer_id")
             .groupBy("region", "category")
             .agg(*_resum("total_sales", "total_profit"))
             .orderBy(F.asc_nulls_last("region"), F.desc_nulls_first("total_sales"),
