@@ -41,13 +41,17 @@ def build_session(master: str | None = None, app_name: str = "starsales",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session.  Only when nothing is configured (a laptop or a
-    test) is a fresh private folder created and registered, so that lineage
-    can still be cut with ``checkpoint()``.
+    Read from the session.  Only a local session (a laptop or a test) with
+    nothing configured gets a fresh private folder, so that lineage can still
+    be cut with ``checkpoint()``; a cluster session must name a shared folder
+    in ``spark.checkpoint.dir``, because executors on other machines cannot
+    read a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="starsales-checkpoint-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
