@@ -83,12 +83,15 @@ def read_delivered_csv(spark: SparkSession, path: str | list[str],
 
     ``source_file``, ``line_no`` and ``exported_at`` come from the files'
     delivery columns when present; otherwise from the file's path and
-    modification time, with ``line_no`` NULL.
+    modification time, and ``line_no`` is the record's number within its file
+    (the header is 1).  Record numbers need each file read whole by one task,
+    which ``multi_line`` ensures; without it they are left NULL.
     """
     rows = _named(_cells(spark, path, multi_line))
+    record_no = (F.col("_pos") - F.col("_header_pos") + 1) if multi_line else F.lit(None)
     return rows.select(
         *[_by_header(h).alias(name) for h, name in EXPORT_HEADERS.items()],
         F.coalesce(_by_header("Source File"), F.col("_file")).alias("source_file"),
-        _by_header("Line No").cast("bigint").alias("line_no"),
+        F.coalesce(_by_header("Line No").cast("bigint"), record_no.cast("bigint")).alias("line_no"),
         F.coalesce(_by_header("Exported At").cast("timestamp"), F.col("_modified"))
         .alias("exported_at"))

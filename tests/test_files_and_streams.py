@@ -44,6 +44,10 @@ def test_csv_reader_maps_each_file_by_its_header(spark, scratch):
     delivered = read_delivered_csv(spark, scratch)
     assert delivered.columns == EXPORT_COLUMNS + ["source_file", "line_no", "exported_at"]
     assert delivered.where(F.col("source_file").endswith("b.csv")).count() == 3
+    numbers = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.row_id)
+                     for r in delivered.collect())
+    assert numbers == [("a.csv", 2, "1"), ("a.csv", 3, "2"), ("a.csv", 4, "3"),
+                       ("b.csv", 2, "4"), ("b.csv", 3, "5"), ("b.csv", 4, "6")]
 
 
 def test_csv_reader_rejects_missing_headers(spark, scratch):
