@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from starsales.operators import (
     approximate, breakdowns, export_audit, forecast, history, modelling, quality, reports,
     statistics, summary)
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     if args.command == "summary":
         summary.analysis_summary_job(spark, args.source, args.output).show(truncate=False)
@@ -66,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
             print(write_table(result, args.target, args.query))
         else:
             result.show(50, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
