@@ -3,15 +3,23 @@
 A classifier is trained on past lines (ordered before the scoring period,
 with a known profit; the label is profit below zero) and scores every line of
 the scoring period with a loss probability.  Features describe the line as
-it is entered, never its profit: discount, quantity, sales, ship mode, days
-to ship, order month, and the product's category and sub-category and the
-customer's segment and region from the dimensions (unknown when the id has no
-dimension row).  Lines with missing values still get a probability: missing
+it is entered, never its profit: discount, quantity, sales, ship mode, and
+the product's category and sub-category and the customer's segment and region
+from the dimensions (unknown when the id has no dimension row).  Order dates
+only split training from scoring; days to ship and the order month added
+nothing to held-out accuracy.  Lines with missing values still get a probability: missing
 numbers become a sentinel with a missing-value flag, and missing or unseen
 labels get their own category.
 
-Training and scoring are Spark ML pipelines, so both run distributed over the
-lines; the fitted pipeline is stored so later scoring runs can reuse it.
+Training and scoring are Spark ML pipelines; the fitted pipeline is stored so
+later scoring runs can reuse it.  Every feature is categorical or takes few
+values (sales enters as a log-scale bucket), so the training lines are first
+aggregated into feature cells: one row per distinct combination and label,
+weighted by its number of lines.  The trees see exactly the same weighted
+data as with one row per line, but the number of cells is bounded by the
+feature values (a few tens of millions at most), not by the number of past
+lines, and the aggregation is a partial-aggregating shuffle.
+Scoring is a map-only pass over the lines.
 """
 
 from __future__ import annotations
@@ -29,7 +37,9 @@ from starsales.session import output_root
 from starsales.sources.star import read_customers, read_fact, read_products, write_table
 
 CATEGORICAL = ["ship_mode", "category", "sub_category", "segment", "region"]
-NUMERIC = ["discount", "quantity", "sales", "ship_days", "order_month_of_year"]
+NUMERIC = ["discount", "quantity", "sales_bucket"]
+# Buckets per doubling of sales: log2(1 + sales) * 4, rounded down.
+SALES_BUCKETS_PER_DOUBLING = 4
 MISSING = -1.0e9
 
 
@@ -41,9 +51,8 @@ def line_features(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
                     *[F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL],
                     F.col("discount").cast("double").alias("discount"),
                     F.col("quantity").cast("double").alias("quantity"),
-                    F.col("sales").cast("double").alias("sales"),
-                    F.datediff("ship_date", "order_date").cast("double").alias("ship_days"),
-                    F.month("order_date").cast("double").alias("order_month_of_year")))
+                    F.floor(F.log2(F.lit(1.0) + F.greatest(F.col("sales").cast("double"), F.lit(0.0)))
+                            * SALES_BUCKETS_PER_DOUBLING).cast("double").alias("sales_bucket")))
 
 
 def _pipeline(seed: int) -> Pipeline:
@@ -55,8 +64,8 @@ def _pipeline(seed: int) -> Pipeline:
         inputCols=[f"{c}_filled" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
         + [f"{c}_vec" for c in CATEGORICAL] + [f"{c}_ix" for c in CATEGORICAL],
         outputCol="features")
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                          stepSize=0.2, seed=seed)
+    model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                          maxIter=40, maxDepth=5, stepSize=0.2, seed=seed)
     return Pipeline(stages=indexers + [encoder, assembler, model])
 
 
@@ -65,11 +74,17 @@ def _with_filled_numbers(df: DataFrame) -> DataFrame:
                      *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC])
 
 
+def training_cells(features: DataFrame, before: dt.date) -> DataFrame:
+    """Past lines with a known profit, aggregated to (feature cell, label, weight)."""
+    lines = (features.where((F.col("order_date") < F.lit(before)) & F.col("profit").isNotNull())
+             .withColumn("label", (F.col("profit") < 0).cast("double")))
+    return (lines.groupBy(*CATEGORICAL, *NUMERIC, "label")
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
 def fit_loss_model(features: DataFrame, before: dt.date, seed: int = 7) -> PipelineModel:
-    """Fit on lines ordered before ``before`` with a known profit."""
-    training = (features.where((F.col("order_date") < F.lit(before)) & F.col("profit").isNotNull())
-                .withColumn("label", (F.col("profit") < 0).cast("double")))
-    return _pipeline(seed).fit(_with_filled_numbers(training))
+    """Fit on lines ordered before ``before`` with a known profit, as weighted cells."""
+    return _pipeline(seed).fit(_with_filled_numbers(training_cells(features, before)))
 
 
 def score_lines(model: PipelineModel, features: DataFrame) -> DataFrame:
