@@ -111,5 +111,15 @@ def loss_risk_model(spark: SparkSession, source: str, target: str,
     return spark.read.parquet(path)
 
 
+def score_with_stored_model(spark: SparkSession, model_path: str, source: str,
+                            score_from: dt.date, score_until: dt.date) -> DataFrame:
+    """Score the lines ordered in [score_from, score_until) with a stored pipeline."""
+    features = line_features(read_fact(spark, source), read_customers(spark, source),
+                             read_products(spark, source))
+    period = features.where((F.col("order_date") >= F.lit(score_from))
+                            & (F.col("order_date") < F.lit(score_until)))
+    return score_lines(PipelineModel.load(model_path), period)
+
+
 def loss_risk_model_job(spark: SparkSession, source: str) -> DataFrame:
     return loss_risk_model(spark, source, f"{output_root(spark)}/loss_risk")

@@ -63,6 +63,10 @@ def test_loss_model_ranks_held_out_lines(spark, scratch):
                                         labelCol="label").evaluate(labelled)
     assert auc >= 0.80
     assert os.path.isdir(os.path.join(scratch, "loss_model"))
+    again = risk.score_with_stored_model(spark, os.path.join(scratch, "loss_model"), source,
+                                         dt.date(2021, 1, 1), dt.date(2022, 1, 1))
+    first = {r.row_id: r.loss_probability for r in scored.collect()}
+    assert {r.row_id: r.loss_probability for r in again.collect()} == pytest.approx(first)
 
 
 def test_forecast_matches_its_rule(spark):
