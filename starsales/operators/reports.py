@@ -66,17 +66,31 @@ def mom_sales_growth(fact: DataFrame) -> DataFrame:
     for the first month, a NULL total or a zero base.  The ordered window runs
     after aggregation, over one row per month.
     """
+    return mom_sales_growth_from(monthly_sales(fact))
+
+
+def mom_sales_growth_from(monthly: DataFrame) -> DataFrame:
+    """``mom_sales_growth`` of an already aggregated monthly series."""
     w = Window.orderBy(F.asc_nulls_last("order_month"))
-    return (monthly_sales(fact)
+    return (monthly
             .select("order_month", "total_sales",
                     F.lag("total_sales").over(w).alias("prev_month_sales"))
             .withColumn("mom_growth_pct", pct_change("total_sales", "prev_month_sales"))
             .orderBy(F.asc_nulls_last("order_month")))
 
 
+def product_totals(fact: DataFrame) -> DataFrame:
+    """Line count and exact totals per non-null product id."""
+    return _by_key(fact.where(F.col("product_id").isNotNull()), ["product_id"])
+
+
 def category_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, totals and margin per product category; margin descending."""
-    per_product = _by_key(fact.where(F.col("product_id").isNotNull()), ["product_id"])
+    return category_margin_from(product_totals(fact), products)
+
+
+def category_margin_from(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """``category_margin`` from per-product totals."""
     return (per_product.join(products.select("product_id", "category"), "product_id")
             .groupBy("category")
             .agg(F.sum("line_count").alias("order_line_count"), *_resum("total_sales", "total_profit"))
@@ -89,7 +103,11 @@ def subcategory_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
 
     Sorted by category, then margin descending.
     """
-    per_product = _by_key(fact.where(F.col("product_id").isNotNull()), ["product_id"])
+    return subcategory_margin_from(product_totals(fact), products)
+
+
+def subcategory_margin_from(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """``subcategory_margin`` from per-product totals."""
     return (per_product.join(products.select("product_id", "category", "sub_category"), "product_id")
             .groupBy("category", "sub_category")
             .agg(*_resum("total_sales", "total_profit"))
@@ -143,7 +161,11 @@ def segment_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Only customers with lines count.  ``avg_sales_per_customer`` is total
     sales over buyers, to two places.  Sales descending.
     """
-    per_customer = _by_key(fact.where(F.col("customer_id").isNotNull()), ["customer_id"])
+    return segment_performance_from(customer_totals(fact), customers)
+
+
+def segment_performance_from(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """``segment_performance`` from per-customer totals."""
     return (per_customer.join(customers.select("customer_id", "segment"), "customer_id")
             .groupBy("segment")
             .agg(F.count(F.lit(1)).alias("customer_count"), *_resum("total_sales", "total_profit"))
@@ -164,7 +186,12 @@ def top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFra
     customers in the dimension rank.  The final sort and limit run as one
     top-k step, so no full sort happens.
     """
-    return (customer_totals(fact)
+    return top_customers_from(customer_totals(fact), customers, k)
+
+
+def top_customers_from(per_customer: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """``top_customers`` from per-customer totals."""
+    return (per_customer
             .join(customers.select("customer_id", "customer_name", "segment"), "customer_id")
             .orderBy(F.desc_nulls_first("total_sales"), F.asc("customer_id"))
             .limit(k)

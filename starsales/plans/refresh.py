@@ -17,24 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsales.operators import reports
-from starsales.session import output_root
+from starsales.session import checkpoint_root, output_root
 from starsales.sources.star import Star, read_star, table_path, write_table
 
 MANIFEST = "manifest.json"
 
 
 def dashboard_reports(star: Star) -> dict[str, DataFrame]:
-    """The twelve dashboard reports over one state of the star."""
+    """The twelve dashboard reports over one state of the star.
+
+    Three aggregates feed two reports each (the monthly series, per-product
+    and per-customer totals); they are computed once and saved to the
+    session's checkpoint folder, so the fact is aggregated nine times, not
+    twelve.
+    """
     fact, cust, prod = star.fact, star.customers, star.products
+    checkpoint_root(fact.sparkSession)
+    trend = reports.monthly_sales_trend(fact).checkpoint(eager=True)
+    per_product = reports.product_totals(fact).checkpoint(eager=True)
+    per_customer = reports.customer_totals(fact).checkpoint(eager=True)
     return {
-        "monthly_sales_trend": reports.monthly_sales_trend(fact),
-        "mom_sales_growth": reports.mom_sales_growth(fact),
-        "category_margin": reports.category_margin(fact, prod),
-        "subcategory_margin": reports.subcategory_margin(fact, prod),
+        "monthly_sales_trend": trend,
+        "mom_sales_growth": reports.mom_sales_growth_from(
+            trend.select("order_month", "total_sales")),
+        "category_margin": reports.category_margin_from(per_product, prod),
+        "subcategory_margin": reports.subcategory_margin_from(per_product, prod),
         "regional_performance": reports.regional_performance(fact, cust),
         "region_category_performance": reports.region_category_performance(fact, cust, prod),
-        "segment_performance": reports.segment_performance(fact, cust),
-        "top_customers": reports.top_customers(fact, cust),
+        "segment_performance": reports.segment_performance_from(per_customer, cust),
+        "top_customers": reports.top_customers_from(per_customer, cust),
         "loss_making_lines": reports.loss_making_lines(fact, prod),
         "discount_profitability": reports.discount_profitability(fact),
         "ship_mode_performance": reports.ship_mode_performance(fact),

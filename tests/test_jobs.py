@@ -161,3 +161,22 @@ def test_star_key_check_and_catalog_tables(spark, scratch):
     write_star_tables(star, "star_test")
     again = read_star_tables(spark, "star_test")
     assert sorted(map(tuple, again.fact.collect())) == sorted(map(tuple, star.fact.collect()))
+
+
+def test_refreshed_reports_equal_standalone_reports(spark, scratch):
+    from starsales.operators import reports
+    source = stored_star(spark, os.path.join(scratch, "s0"), SIX_LINES)
+    target = os.path.join(scratch, "reports")
+    refresh.refresh_dashboard_reports(spark, source, target)
+    stored = refresh.read_dashboard_reports(spark, target)
+    star = read_star(spark, source)
+    standalone = {
+        "monthly_sales_trend": reports.monthly_sales_trend(star.fact),
+        "mom_sales_growth": reports.mom_sales_growth(star.fact),
+        "category_margin": reports.category_margin(star.fact, star.products),
+        "subcategory_margin": reports.subcategory_margin(star.fact, star.products),
+        "segment_performance": reports.segment_performance(star.fact, star.customers),
+        "top_customers": reports.top_customers(star.fact, star.customers),
+    }
+    for name, df in standalone.items():
+        assert sorted(map(str, stored[name].collect())) == sorted(map(str, df.collect())), name
