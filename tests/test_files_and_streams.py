@@ -177,3 +177,18 @@ def test_stream_trend_moves_restated_rows_and_replays(spark, scratch):
     want = monthly_sales_trend(latest_versions(rows.where(F.col("order_date").isNotNull())))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert dt.date(2020, 5, 1) not in [r.order_month for r in got.collect()]
+
+
+def test_compaction_writes_the_current_star(spark, scratch, star_dir):
+    from starsales.sources.star import read_star
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for f in deliveries():
+        landing_file(landing, *f)
+    target = os.path.join(scratch, "stream")
+    current = export_stream.stream_export_to_fact(spark, landing, star_dir, target)
+    output = os.path.join(scratch, "compacted")
+    export_stream.compact_star(spark, star_dir, target, output)
+    compacted = read_star(spark, output)
+    assert sorted(map(tuple, compacted.fact.collect())) == sorted(map(tuple, current.collect()))
+    assert compacted.customers.count() == 3 and compacted.products.count() == 3
