@@ -1,11 +1,13 @@
 """Forecasting the coming months' sales from the monthly series.
 
 Extends the growth figures: each coming month is forecast as the same
-calendar month one year earlier, scaled by the trailing year-over-year growth
-of the series (the last twelve months present against the twelve before).
-So seasonality comes from last year and the level from the recent trend.  A
-base month without lines falls back to the mean of the last twelve months
-present, scaled the same way.
+calendar month one year earlier, scaled by the series' recent year-over-year
+growth.  That growth is the median, over the last twelve calendar months, of
+each month's sales against the same month a year before (months missing in
+either year are skipped), so one unusual month or a month without lines does
+not distort it.  Seasonality comes from last year, the level from the recent
+growth.  A base month without lines falls back to the mean of the last twelve
+months present, scaled the same way.
 
 Everything runs after the monthly aggregation, over one row per month.
 """
@@ -27,19 +29,20 @@ def monthly_sales_forecast(fact: DataFrame, horizon: int = 6) -> DataFrame:
     earlier), ``base_sales``, ``growth_factor`` and ``forecast_sales``.
     """
     months = monthly_totals(fact).where(F.col("order_month").isNotNull())
-    recent = Window.orderBy(F.desc("order_month"))
-    ranked = months.withColumn("_rank", F.row_number().over(recent))
-    summary = ranked.agg(
-        F.max("order_month").alias("latest"),
-        F.sum(F.when(F.col("_rank") <= 12, F.col("total_sales"))).alias("last_year"),
-        F.sum(F.when((F.col("_rank") > 12) & (F.col("_rank") <= 24), F.col("total_sales")))
-        .alias("year_before"),
-        F.avg(F.when(F.col("_rank") <= 12, F.col("total_sales"))).alias("recent_mean"))
-    growth = F.coalesce(F.try_divide(F.col("last_year").cast("double"),
-                                     F.col("year_before").cast("double")), F.lit(1.0))
+    latest = months.agg(F.max("order_month").alias("latest"))
+    year_before = months.select(F.add_months("order_month", 12).alias("order_month"),
+                                F.col("total_sales").alias("year_before_sales"))
+    recent = (months.join(year_before, "order_month")
+              .join(latest, F.col("order_month") > F.add_months("latest", -12))
+              .where(F.col("year_before_sales") != 0)
+              .agg(F.median(F.col("total_sales").cast("double")
+                            / F.col("year_before_sales").cast("double")).alias("growth")))
+    recent_mean = (months.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("order_month"))))
+                   .where(F.col("_rank") <= 12).agg(F.avg("total_sales").alias("recent_mean")))
+    summary = latest.select("latest", recent.scalar().alias("growth"), recent_mean.scalar().alias("recent_mean"))
     ahead = (summary.where(F.col("latest").isNotNull())
-             .select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-                     "latest", growth.alias("growth_factor"), "recent_mean")
+             .select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "latest",
+                     F.coalesce("growth", F.lit(1.0)).alias("growth_factor"), "recent_mean")
              .withColumn("forecast_month", F.add_months("latest", F.col("step")))
              .withColumn("base_month", F.add_months("forecast_month", -12)))
     joined = ahead.join(months.select(F.col("order_month").alias("base_month"),

@@ -69,22 +69,43 @@ def test_loss_model_ranks_held_out_lines(spark, scratch):
     assert {r.row_id: r.loss_probability for r in again.collect()} == pytest.approx(first)
 
 
+def add_months(d, n):
+    y, m = divmod(d.month - 1 + n, 12)
+    return dt.date(d.year + y, m + 1, 1)
+
+
+def monthly_sales(source, before=None):
+    where = f"WHERE order_date < DATE '{before}'" if before else "WHERE order_date IS NOT NULL"
+    _, months = duckdb_rows("SELECT CAST(date_trunc('month', order_date) AS DATE) m, sum(sales) "
+                            f"FROM fact_orders {where} GROUP BY 1 ORDER BY 1", source)
+    return {m: float(s) for m, s in months}
+
+
 def test_forecast_matches_its_rule(spark):
     source = data_dir("sf0.01")
     got = forecast.monthly_sales_forecast(read_fact(spark, source), horizon=14).collect()
-    _, months = duckdb_rows("SELECT CAST(date_trunc('month', order_date) AS DATE) m, sum(sales) "
-                            "FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1", source)
-    sales = {m: float(s) for m, s in months}
+    sales = monthly_sales(source)
     ordered = sorted(sales)
-    last, prior = ordered[-12:], ordered[-24:-12]
-    growth = sum(sales[m] for m in last) / sum(sales[m] for m in prior)
-    mean = sum(sales[m] for m in last) / 12
-
-    def add_months(d, n):
-        y, m = divmod(d.month - 1 + n, 12)
-        return dt.date(d.year + y, m + 1, 1)
-
-    assert [r.forecast_month for r in got] == [add_months(ordered[-1], i) for i in range(1, 15)]
+    latest = ordered[-1]
+    ratios = sorted(sales[m] / sales[add_months(m, -12)] for m in ordered
+                    if m > add_months(latest, -12) and add_months(m, -12) in sales
+                    and sales[add_months(m, -12)] != 0)
+    n = len(ratios)
+    growth = ratios[n // 2] if n % 2 else (ratios[n // 2 - 1] + ratios[n // 2]) / 2
+    mean = sum(sales[m] for m in ordered[-12:]) / 12
+    assert [r.forecast_month for r in got] == [add_months(latest, i) for i in range(1, 15)]
     for r in got:
+        assert r.growth_factor == pytest.approx(growth, rel=1e-12)
         base = sales.get(r.base_month, mean)
         assert float(r.forecast_sales) == pytest.approx(base * growth, abs=0.011)
+
+
+def test_forecast_on_held_out_year(spark):
+    source = data_dir("sf0.1")
+    history_only = read_fact(spark, source).where(F.col("order_date") < F.lit(dt.date(2021, 1, 1)))
+    got = {r.forecast_month: float(r.forecast_sales)
+           for r in forecast.monthly_sales_forecast(history_only, horizon=12).collect()}
+    actual = {m: s for m, s in monthly_sales(source).items() if m.year == 2021}
+    assert sorted(got) == sorted(actual)
+    error = sum(abs(got[m] - s) / s for m, s in actual.items()) / len(actual)
+    assert error <= 0.30
