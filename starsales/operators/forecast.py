@@ -32,9 +32,10 @@ def monthly_sales_forecast(fact: DataFrame, horizon: int = 6) -> DataFrame:
     latest = months.agg(F.max("order_month").alias("latest"))
     year_before = months.select(F.add_months("order_month", 12).alias("order_month"),
                                 F.col("total_sales").alias("year_before_sales"))
+    newest = latest.scalar()
     recent = (months.join(year_before, "order_month")
-              .join(latest, F.col("order_month") > F.add_months("latest", -12))
-              .where(F.col("year_before_sales") != 0)
+              .where((F.col("order_month") > F.add_months(newest, -12))
+                     & (F.col("year_before_sales") != 0))
               .agg(F.median(F.col("total_sales").cast("double")
                             / F.col("year_before_sales").cast("double")).alias("growth")))
     recent_mean = (months.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("order_month"))))
