@@ -18,18 +18,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsales.llm.components import connected
 from starsales.llm.tables import read_table, saved
-from starsales.llm.text_arrays import Texts, byte_slices, mixed, span_hashes, texts_of, words_of
+from starsales.llm.text_arrays import Texts, byte_slices, mixed, ranges, span_hashes, texts_of, words_of
 
 #: Bands and the bins in each.  Sets with a similarity of 0.8 miss each other in all bands with a
 #: probability of 0.00001.
 BANDS, BAND_BINS = 50, 7
 #: Documents of its groups that a document still apart is compared with before it meets all others.
 TRIALS = 4
+#: Documents of each side that one task compares at a time.
+BLOCK_DOCUMENTS = 2000
 
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = 0x9E3779B97F4A7C15
@@ -160,15 +163,58 @@ def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("trial", F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64("hub", "doc"), "hub")))
             .where(F.col("trial") <= TRIALS).select("hub", "doc"))
     links = saved(links.union(confirmed(some, sets, percent)))
-    mixed_buckets = apart()
-    few = mixed_buckets.where("component != leading").select("bucket", "doc", "component", "n_shingles")
-    all_ = mixed_buckets.select("bucket", F.col("doc").alias("hub"), F.col("component").alias("hub_component"),
-                                F.col("n_shingles").alias("hub_size"), "leading")
-    alike = (100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size"))
-    once = (F.col("hub_component") == F.col("leading")) | (F.col("hub") < F.col("doc"))
-    rest = (few.join(all_, "bucket").where((F.col("component") != F.col("hub_component")) & once & alike)
-            .select("hub", "doc").distinct())
-    return links.union(confirmed(rest, sets, percent))
+    return links.union(links_in_blocks(apart(), sets, percent))
+
+
+def links_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A confirmed link for each document outside its bucket's leading component, where there is one.
+
+    ``apart`` has ``doc``, its ``component`` and the ``leading`` one.  The documents outside are held
+    against all that share a bucket with that leading component, a block of each at a time.  Pairs are
+    never rows: a task counts the shared shingles and returns one link for each component reached.
+    """
+    present = apart.select("leading", "component", "doc").distinct()
+    outside = F.col("component") != F.col("leading")
+    blocks = lambda count: F.ceil(count / BLOCK_DOCUMENTS).cast("int")
+    present = saved(present.join(present.groupBy("leading").agg(
+        blocks(F.count("*")).alias("all_blocks"), blocks(F.count_if(outside)).alias("outer_blocks")), "leading"))
+    place = lambda count: F.pmod(F.xxhash64("doc"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    key = ["leading", "outer_block", "block"]
+    outer = present.where(outside).select(
+        "leading", "component", "doc", place("outer_blocks").alias("outer_block"), each("all_blocks").alias("block"))
+    all_ = present.select(
+        "leading", "component", "doc", place("all_blocks").alias("block"), each("outer_blocks").alias("outer_block"))
+
+    def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
+        hubs, docs = [], []
+        codes, owner, sizes = _flat_sets(others)
+        order = np.argsort(codes)
+        codes, owner = codes[order], owner[order]
+        ids, groups = others.column("doc").to_numpy(), others.column("component").to_numpy()
+        own_codes, _, own_sizes = _flat_sets(ones)
+        ends = np.cumsum(own_sizes)
+        for doc, group, begin, end in zip(ones.column("doc").to_pylist(), ones.column("component").to_pylist(),
+                                          ends - own_sizes, ends):
+            first, last = (np.searchsorted(codes, own_codes[begin:end], side=side) for side in ("left", "right"))
+            shared = np.bincount(owner[ranges(first, last - first)], minlength=len(ids))
+            linked = (100 * shared >= percent * (sizes + (end - begin) - shared)) & (groups != group)
+            _, one_each = np.unique(groups[linked], return_index=True)
+            hubs.extend(ids[linked][one_each].tolist())
+            docs.extend([doc] * len(one_each))
+        return pa.table({"hub": pa.array(hubs, pa.int64()), "doc": pa.array(docs, pa.int64())})
+
+    # Aliases tell the columns of the two sides apart, which come from the same tables.
+    with_sets = lambda docs: docs.join(sets, "doc").select(
+        *(F.col(c).alias(c) for c in (*key, "component", "doc", "shingles"))).groupBy(*key)
+    return (with_sets(outer).cogroup(with_sets(all_))
+            .applyInArrow(compare, "hub long, doc long"))
+
+
+def _flat_sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of some sets, the number of the set that each is in, and the sizes of the sets."""
+    sizes = pc.list_value_length(rows.column("shingles")).to_numpy().astype(np.int64)
+    return pc.list_flatten(rows.column("shingles")).to_numpy(), np.repeat(np.arange(len(sizes)), sizes), sizes
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
