@@ -1,3 +1,74 @@
-"""The corpus pipeline: from raw documents to packed training sequences."""
+"""The corpus pipeline: from raw documents to packed training sequences.
+
+Each stage reads what the one before it kept, decides, and applies its decisions.  All but the last
+return the columns of the documents table.
+"""
 
 from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starsales.llm.line_index import deduplicate_lines
+from starsales.llm.mixing import mix, word_count
+from starsales.llm.near_duplicates import near_duplicates
+from starsales.llm.packing import pack_documents
+from starsales.llm.quality_rules import CURRENT_POLICY, fails, rule_ledger
+from starsales.llm.tables import read_table
+from starsales.session import scratch_dir
+
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside the columns that decide on it, so that no names clash."""
+    return docs.select("doc_id", "text", "source", F.struct(*COLUMNS).alias("document"))
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Documents that no rule of the current policy rejects."""
+    return rule_ledger(_whole(docs), "document").where(~fails(CURRENT_POLICY)).select("document.*")
+
+
+def line_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """All documents, without the lines that an earlier one holds too."""
+    kept = deduplicate_lines(docs, "lang", "source")
+    return kept.select("doc_id", F.col("kept_text").alias("text"), "lang", "source",
+                       F.char_length("kept_text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """One document of each group of near duplicates, and all that have none."""
+    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+
+
+def mixing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """The documents in the order of the training, each as often as the mix takes it."""
+    sized = _whole(docs).select("doc_id", "source", word_count(F.col("text")).alias("size"), "document")
+    return (mix(sized).select("document", F.explode("moments").alias("moment"))
+            .orderBy("moment").select("document.*"))
+
+
+def packing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Where each piece of each document's tokens stands in the training sequences."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", quality_stage),
+    ("line deduplication", line_stage),
+    ("near duplicates", near_duplicate_stage),
+    ("source mixing", mixing_stage),
+    ("packing", packing_stage),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents stored under ``sf_dir``; each result is a table of its own."""
+    folder = scratch_dir(spark, "corpus-pipeline")
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(STAGES, start=1):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/stage-{number}")
+        docs = spark.read.parquet(f"{folder}/stage-{number}")
+    return docs

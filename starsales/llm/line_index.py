@@ -75,7 +75,7 @@ def _held_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop each text's lines whose keys are listed in ``dropped``."""
+    """Drop each text's lines whose keys are listed in ``dropped``; other columns stay."""
     for batch in byte_slices(batches, "text"):
         column = batch.column("text")
         texts, lowered = texts_of(column), texts_of(column, lower=True)
@@ -89,11 +89,12 @@ def _without_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row, first, end in zip(*(part[~gone].tolist() for part in (lines.row, lines.first, lines.end))):
             kept[row].append(str(data[first:end], "utf-8"))
         rows = len(sizes)
+        others = batch.drop_columns(["text", "dropped"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.bincount(lines.row, minlength=rows)),
+            [*others.columns, pa.array(np.bincount(lines.row, minlength=rows)),
              pa.array(np.bincount(lines.row[gone], minlength=rows)),
              pa.array(["\n".join(part) for part in kept], pa.string())],
-            ["doc_id", "n_lines", "n_dropped", "kept_text"])
+            [*others.schema.names, "n_lines", "n_dropped", "kept_text"])
 
 
 class LineIndex:
@@ -208,27 +209,33 @@ class LineIndex:
             self._write(name, rows)
         self.version += 1
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
+    def deduplicate(self, docs: DataFrame, *keep: str) -> DataFrame:
         """Keep each shared line in the smallest document that holds it, and in no other.
 
-        ``docs`` (``doc_id``, ``text``) are documents of the index.  Returns ``doc_id``, ``n_lines``,
-        ``n_dropped`` and ``kept_text`` for every row.  A null text is one empty line.
+        ``docs`` (``doc_id``, ``text``) are documents of the index.  Returns ``doc_id``, the columns
+        ``keep``, ``n_lines``, ``n_dropped`` and ``kept_text`` for every row.  A null text is one empty
+        line.  A row without a ``doc_id`` keeps all its lines.
         """
         shared = self.counts().where("n_docs > 1")
         dropped = (self.holders().join(shared, KEY).where("doc_id > first_doc")
                    .groupBy("doc_id").agg(F.collect_list("key_a").alias("dropped")))
-        return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(dropped, "doc_id", "left")
-                .mapInArrow(_without_lines, "doc_id long, n_lines long, n_dropped long, kept_text string"))
+        read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, "text")
+        kept = "".join(f"`{name}` {kind}, " for name, kind in read.dtypes[:-1])
+        return read.join(dropped, "doc_id", "left").mapInArrow(
+            _without_lines, f"{kept}n_lines long, n_dropped long, kept_text string")
 
 
-def deduplicate_lines(docs: DataFrame, insertions: int = 2) -> DataFrame:
-    """Build an index of all documents, in several insertions of about equal size, and apply it."""
+def deduplicate_lines(docs: DataFrame, *keep: str, insertions: int = 2) -> DataFrame:
+    """Build an index of all documents, in several insertions of about equal size, and apply it.
+
+    Every document goes in by one of the insertions.  Returns what ``LineIndex.deduplicate`` does.
+    """
     spark = docs.sparkSession
     index = LineIndex(spark, scratch_dir(spark, "line-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(insertions))
     for number in range(insertions):
         index.insert(docs.where(turn == number))
-    return index.deduplicate(docs)
+    return index.deduplicate(docs, *keep)
 
 
 def shared_lines_job(spark: SparkSession, source: str) -> DataFrame:

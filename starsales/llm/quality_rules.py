@@ -27,6 +27,8 @@ RULES = {
     "exclamations": "10 * n_exclamations > 3 * n_words",
     "long_words": "word_chars > 40 * n_words",
 }
+MEASURES = ("n_words", "word_chars", "n_lines", "n_symbols", "n_capitals", "n_exclamations", "n_dup_lines",
+            "n_stutters", "n_repeat_words")
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
 #: The rules that each version of the policy enforces.
@@ -77,7 +79,10 @@ def rule_ledger(docs: DataFrame, *keep: str) -> DataFrame:
     Bit ``n`` of ``failed_rules`` is set where rule ``n`` of ``RULES`` fails.  A null text is an
     empty one, which fails for having few words; repeated rows each get a row.
     """
-    measured = _measures(docs.select("doc_id", "text", *keep)).drop(*({"text"} - set(keep)))
+    # Unfolding one struct holds back filters on the measures; moved before the steps above, a filter
+    # would repeat each step for every element that a later one looks at.
+    measured = _measures(docs.select("doc_id", "text", *keep)).select(
+        "doc_id", *keep, F.inline(F.array(F.struct(*MEASURES))))
     bits = [F.when(F.expr(test), F.lit(BITS[name])).otherwise(0) for name, test in RULES.items()]
     failed = bits[0]
     for bit in bits[1:]:

@@ -22,8 +22,8 @@ from starsales.llm.text_arrays import Spans, Texts, byte_slices, mixed, span_has
 
 #: Labelled documents of each kind that the model learns from, and the longest such text in bytes.
 #: Together they bound the memory of the fit; scoring has no such bounds.
-SAMPLE_DOCUMENTS = 1500
-SAMPLE_BYTES = 30_000
+SAMPLE_DOCUMENTS = 750
+SAMPLE_BYTES = 12_000
 #: Lines that the field learns from, for each line with a toxic word.
 CLEAN_LINES = 3
 #: Bytes of the word beginnings that are features beside the whole word.
@@ -95,8 +95,12 @@ def _telling_features(features: np.ndarray, row: np.ndarray, toxic: np.ndarray)
     return codes[chosen]
 
 
-def learn(sample: pa.Table) -> Model | None:
-    """Fit the field and the document score to labelled texts (``text``, ``toxic``)."""
+def learn(sample: pa.Table, toxic_share: float | None = None) -> Model | None:
+    """Fit the field and the document score to labelled texts (``text``, ``toxic``).
+
+    ``toxic_share`` is the share of toxic documents outside the sample, if it differs.  A sample of
+    one kind teaches nothing; it gives no model.
+    """
     toxic = sample.column("toxic").to_numpy().astype(bool)
     if not toxic.any() or toxic.all():
         return None
@@ -114,7 +118,10 @@ def learn(sample: pa.Table) -> Model | None:
     weights, moves = fit(number, len(codes) + 1, labels[used], Chains.of(line[used]))
     strong = np.abs(weights[:-1]) > 0.05
     model = Model(codes[strong], weights[:-1][strong], float(weights[-1]), moves, np.zeros(3))
-    return model._replace(scale=_logistic(evidence(word_marginals(model, features, line), words.row, len(toxic)), toxic))
+    scale = _logistic(evidence(word_marginals(model, features, line), words.row, len(toxic)), toxic)
+    share = toxic_share or toxic.mean()
+    scale[-1] += np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean()))
+    return model._replace(scale=scale)
 
 
 def evidence(likely: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -185,9 +192,13 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels that a model may learn from."""
+    return labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
+
+
+def training_sample(docs: DataFrame, usable: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of a bounded, repeatable choice of labelled documents."""
-    usable = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
     texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
     kinds = [texts.join(usable.where(F.col("toxic") == kind), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for kind in (0, 1)]
@@ -197,7 +208,8 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_toxicity_job(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity, with the passages that give it away."""
     docs = read_table(spark, source, "documents")
-    model = learn(training_sample(docs, read_table(spark, source, "labels")).toArrow())
+    usable = training_labels(read_table(spark, source, "labels"))
+    model = learn(training_sample(docs, usable).toArrow(), usable.agg(F.avg("toxic")).first()[0])
     return (score_documents(docs, model)
             .select("doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "spans"))
