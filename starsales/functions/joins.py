@@ -1,28 +1,16 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Sides of a join that several steps read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsales.session import checkpoint_root
 
-# Largest number of rows a side may have to be broadcast on purpose.  The
-# sides measured here are reduced key sets (an export's row ids with a few
-# values, one header row per file): at a few dozen bytes a row this keeps a
-# broadcast under roughly a hundred megabytes.  Above it the planner's own
-# choice (sort-merge with adaptive skew splitting) is kept.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, saved to the session's checkpoint folder so that later steps don't recompute them.
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df``, saved once, and marked for broadcast when it has at most ``max_rows`` rows.
-
-    The frame is checkpointed to the session's checkpoint folder first, so
-    counting it is cheap and the join reads the saved rows instead of
-    recomputing them; if the count passes, the frame is broadcast so the large
-    side of the join is never shuffled.
+    Whether a side is broadcast is left to adaptive execution, which knows its size in bytes.
     """
     checkpoint_root(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return F.broadcast(saved) if saved.count() <= max_rows else saved
+    return df.checkpoint(eager=True)

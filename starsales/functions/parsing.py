@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from starsales.schema import DISCOUNT, MONEY
 
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_INT_TEXT = r"^-?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# \z is the very end; $ would also match before a final line break.
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_INT_TEXT = r"^-?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+_MONTH_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsales.functions.joins import broadcast_if_bounded
+from starsales.functions.joins import computed_once
 from starsales.functions.parsing import parse_date, parse_money, parse_row_id
 from starsales.operators.quality import has_violation
 from starsales.schema import (
@@ -72,7 +72,7 @@ def restated_export_lines(raw: DataFrame, fact: DataFrame) -> DataFrame:
               .groupBy("row_id")
               .agg(F.count_distinct("source_file", "line_no").alias("versions"),
                    latest.alias("_latest")))
-    per_id = broadcast_if_bounded(per_id)
+    per_id = computed_once(per_id)
     return (fact.select("row_id", F.col("sales").alias("stored_sales"),
                         F.col("profit").alias("stored_profit"))
             .join(per_id, "row_id")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsales.functions.joins import broadcast_if_bounded
+from starsales.functions.joins import computed_once
 from starsales.functions.parsing import parse_row_id
 from starsales.operators.modelling import typed_value
 from starsales.schema import LENGTH_LIMITS, TYPED_COLUMNS
@@ -94,7 +94,7 @@ def check_primary_keys(raw: DataFrame, fact: DataFrame, customers: DataFrame,
     repeated = fact_keys.where(F.col("key").isNotNull() & (F.col("row_count") > 1)).select(
         F.lit("fact_orders").alias("table_name"), F.col("key").cast("string").alias("key_value"),
         F.lit("repeated").alias("problem"), "row_count")
-    present = broadcast_if_bounded(fact_keys.where(F.col("key").isNotNull()))
+    present = computed_once(fact_keys.where(F.col("key").isNotNull()))
     stored_fact = (fact.select(F.col("row_id").alias("key")).join(present, "key")
                    .select(F.lit("fact_orders").alias("table_name"),
                            F.col("key").cast("string").alias("key_value"),

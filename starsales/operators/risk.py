@@ -33,7 +33,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsales.session import output_root
+from starsales.session import checkpoint_root, output_root
 from starsales.sources.star import read_customers, read_fact, read_products, write_table
 
 CATEGORICAL = ["ship_mode", "category", "sub_category", "segment", "region"]
@@ -51,22 +51,26 @@ def line_features(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
                     *[F.coalesce(F.col(c), F.lit("(missing)")).alias(c) for c in CATEGORICAL],
                     F.col("discount").cast("double").alias("discount"),
                     F.col("quantity").cast("double").alias("quantity"),
-                    F.floor(F.log2(F.lit(1.0) + F.greatest(F.col("sales").cast("double"), F.lit(0.0)))
-                            * SALES_BUCKETS_PER_DOUBLING).cast("double").alias("sales_bucket")))
+                    # greatest() skips NULL, so a missing value is kept missing here.
+                    F.when(F.col("sales").isNotNull(),
+                           F.floor(F.log2(F.lit(1.0) + F.greatest(F.col("sales").cast("double"), F.lit(0.0)))
+                                   * SALES_BUCKETS_PER_DOUBLING)).cast("double").alias("sales_bucket")))
 
 
 def _pipeline(seed: int) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
+    # One indexer counts all labels in one pass.  The trees see labels as
+    # separate 0/1 features, so their number is not limited.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_filled" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
-        + [f"{c}_vec" for c in CATEGORICAL] + [f"{c}_ix" for c in CATEGORICAL],
+        + [f"{c}_vec" for c in CATEGORICAL],
         outputCol="features")
     model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                           maxIter=40, maxDepth=5, stepSize=0.2, seed=seed)
-    return Pipeline(stages=indexers + [encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _with_filled_numbers(df: DataFrame) -> DataFrame:
@@ -83,8 +87,13 @@ def training_cells(features: DataFrame, before: dt.date) -> DataFrame:
 
 
 def fit_loss_model(features: DataFrame, before: dt.date, seed: int = 7) -> PipelineModel:
-    """Fit on lines ordered before ``before`` with a known profit, as weighted cells."""
-    return _pipeline(seed).fit(_with_filled_numbers(training_cells(features, before)))
+    """Fit on lines ordered before ``before`` with a known profit, as weighted cells.
+
+    The cells are saved first, so the lines are joined and aggregated once.
+    """
+    checkpoint_root(features.sparkSession)
+    cells = training_cells(features, before).checkpoint(eager=True)
+    return _pipeline(seed).fit(_with_filled_numbers(cells))
 
 
 def score_lines(model: PipelineModel, features: DataFrame) -> DataFrame:

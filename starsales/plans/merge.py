@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsales.functions.joins import broadcast_if_bounded
+from starsales.functions.joins import computed_once
 from starsales.operators.modelling import conform_sales_export, first_by_key
 from starsales.operators.quality import has_violation
 from starsales.operators.reports import monthly_sales_trend
@@ -54,7 +54,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 def merge_fact(fact: DataFrame, latest: DataFrame) -> DataFrame:
     """Stored lines not restated, plus the latest export version of every id."""
-    latest = broadcast_if_bounded(latest)
+    latest = computed_once(latest)
     kept = fact.select(*FACT_COLUMNS).join(latest.select("row_id"), "row_id", "left_anti")
     return kept.unionByName(latest.select(*FACT_COLUMNS))
 

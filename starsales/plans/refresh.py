@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ def latest_snapshot(spark: SparkSession, target: str) -> str | None:
         manifests = (spark.read.schema("report_name string, row_count bigint")
                      .json(f"{target.rstrip('/')}/*/{MANIFEST}")
                      .select(F.col("_metadata.file_path").alias("path")))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = manifests.agg(F.max("path")).first()[0]
     if newest is None:

@@ -9,19 +9,20 @@ empty field is NULL.  Every value is kept as text: typing happens in
 reports them.
 
 Spark's CSV reader takes the header of one file and applies it by position to
-all files, so here the files are read by position instead, each file's first
-row is taken as its header, and every business column is looked up by name in
-its own file's header.  The per-file headers form a small table (one row per
-file) that meets the data rows in a join.
+all files.  So each file's first line is looked at beforehand, files with the
+same header are read together, and the groups are put together by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starsales.functions.joins import broadcast_if_bounded
 from starsales.schema import EXPORT_HEADERS
 
 # Optional delivery columns a landing process may add to each file.  When a
@@ -29,52 +30,71 @@ from starsales.schema import EXPORT_HEADERS
 DELIVERY_HEADERS = {"Source File": "source_file", "Line No": "line_no",
                     "Exported At": "exported_at"}
 
-# Most columns a file may have; business columns must lie within them.
-MAX_COLUMNS = 128
-
 _BOM = "\ufeff"
 
 
-def _cells(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
-    """Every CSV record of every file as an array of cells, in file order."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+def _header_of(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in a file's first line; only the start of the file is read."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(file)
+    stream = place.getFileSystem(spark._jsc.hadoopConfiguration()).open(place)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    names = next(csv.reader([(line or "").removeprefix(_BOM)]), [])
+    return tuple(name.strip() for name in names)
+
+
+def _layouts(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header; every header must name all business columns."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select("path").collect())
+    found = defaultdict(list)
+    for (file,) in sorted(files):
+        header = _header_of(spark, file)
+        if missing := [name for name in EXPORT_HEADERS if name not in header]:
+            raise ValueError(f"export file {file} lacks the headers {missing}")
+        found[header].append(file)
+    return found
+
+
+def _read_layout(spark: SparkSession, header: tuple[str, ...], files: list[str],
+                 multi_line: bool, delivery: bool) -> DataFrame:
+    """The rows of files that share a header, first line excluded."""
+    # Names may repeat among the extra columns, so columns are told by place.
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
     # multiLine keeps quoted line breaks inside one field; each file is then
     # read by a single task, so parallelism comes from the number of files
     # (one per delivery).
-    return (spark.read.schema(schema).option("header", False).option("multiLine", multi_line)
-            .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-            .csv(path)
-            .select(F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("cells"),
-                    F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.file_modification_time").alias("_modified"),
-                    F.monotonically_increasing_id().alias("_pos")))
-
-
-def _named(cells: DataFrame) -> DataFrame:
-    """Data rows with each file's header attached."""
-    headers = (cells.groupBy("_file")
-               .agg(F.min_by("cells", "_pos").alias("_header"), F.min("_pos").alias("_header_pos"))
-               .select("_file", "_header_pos",
-                       F.transform("_header", lambda h: F.trim(F.regexp_replace(h, f"^{_BOM}", "")))
-                       .alias("_header")))
-    missing = F.filter(F.array(*[F.lit(h) for h in EXPORT_HEADERS]),
-                       lambda h: F.array_position(F.col("_header"), h) == 0)
-    bad = headers.select("_file", missing.alias("missing")).where(F.size("missing") > 0).first()
-    if bad is not None:
-        raise ValueError(f"export file {bad['_file']} lacks the headers {bad['missing']}")
-    return (cells.join(broadcast_if_bounded(headers), "_file")
-            .where(F.col("_pos") != F.col("_header_pos")))
-
-
-def _by_header(header: str):
-    index = F.array_position(F.col("_header"), F.lit(header)).cast("int")
-    return F.when(index > 0, F.try_element_at(F.col("cells"), index))
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", multi_line)
+            .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(files))
+
+    def column(name: str) -> Column:
+        return F.col(f"_c{header.index(name)}") if name in header else F.lit(None).cast("string")
+
+    business = [column(name).alias(alias) for name, alias in EXPORT_HEADERS.items()]
+    if not delivery:
+        return rows.select(*business)
+    file = F.col("_metadata.file_path")
+    number = column("Line No").cast("bigint")
+    if "Line No" not in header and multi_line:
+        in_file = Window.partitionBy(file).orderBy(F.monotonically_increasing_id())
+        number = (F.row_number().over(in_file) + 1).cast("bigint")
+    return rows.select(
+        *business, F.coalesce(column("Source File"), file).alias("source_file"), number.alias("line_no"),
+        F.coalesce(column("Exported At").cast("timestamp"), F.col("_metadata.file_modification_time")).alias("exported_at"))
+
+
+def _read_all(spark: SparkSession, path: str | list[str], multi_line: bool, delivery: bool) -> DataFrame:
+    layouts = _layouts(spark, path) or {tuple(EXPORT_HEADERS): []}
+    return reduce(DataFrame.unionByName, (
+        _read_layout(spark, header, files, multi_line, delivery) for header, files in layouts.items()))
 
 
 def read_sales_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """The 21 business columns of every data line, as text, by header name."""
-    rows = _named(_cells(spark, path, multi_line))
-    return rows.select(*[_by_header(h).alias(name) for h, name in EXPORT_HEADERS.items()])
+    return _read_all(spark, path, multi_line, delivery=False)
 
 
 def read_delivered_csv(spark: SparkSession, path: str | list[str],
@@ -87,11 +107,4 @@ def read_delivered_csv(spark: SparkSession, path: str | list[str],
     (the header is 1).  Record numbers need each file read whole by one task,
     which ``multi_line`` ensures; without it they are left NULL.
     """
-    rows = _named(_cells(spark, path, multi_line))
-    record_no = (F.col("_pos") - F.col("_header_pos") + 1) if multi_line else F.lit(None)
-    return rows.select(
-        *[_by_header(h).alias(name) for h, name in EXPORT_HEADERS.items()],
-        F.coalesce(_by_header("Source File"), F.col("_file")).alias("source_file"),
-        F.coalesce(_by_header("Line No").cast("bigint"), record_no.cast("bigint")).alias("line_no"),
-        F.coalesce(_by_header("Exported At").cast("timestamp"), F.col("_modified"))
-        .alias("exported_at"))
+    return _read_all(spark, path, multi_line, delivery=True)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("dim_customers", "dim_products", "fact_orders", "sales_export")
+TABLES = ("dim_customers", "dim_products", "fact_orders", "sales_export", "dashboard_snapshots")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
