@@ -7,9 +7,9 @@
 3. Pairs that met are compared on their full sets, and links join into components.
 
 A component of thousands of copies has millions of pairs.  So each document is first compared with
-one document of the groups it met, then those still apart with a few others, and at last with every
-document of another component that they met.  No pair that met is left out, unless its two documents
-are in one component already.
+the one that it met most often among the first ones of its buckets.  Documents still apart from a
+component that they met are then held against all of it.  No pair that met is left out, unless its two
+documents are in one component already.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsales.llm.components import connected
@@ -29,8 +29,6 @@ from starsales.llm.text_arrays import Texts, byte_slices, mixed, ranges, span_ha
 #: Bands and the bins in each.  Sets with a similarity of 0.8 miss each other in all bands with a
 #: probability of 0.00001.
 BANDS, BAND_BINS = 50, 7
-#: Documents of its groups that a document still apart is compared with before it meets all others.
-TRIALS = 4
 #: Documents of each side that one task compares at a time.
 BLOCK_DOCUMENTS = 2000
 
@@ -144,26 +142,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect every component of the documents that met in a bucket.
 
-    ``met`` has ``bucket``, ``doc`` and its ``n_shingles``, and ``first``, the bucket's smallest.
+    ``met`` has ``bucket``, ``doc`` and ``first``, the bucket's smallest.
     """
-    first = met.where("doc != first").groupBy("doc").agg(F.min("first").alias("hub")).select("hub", "doc")
-    links = saved(confirmed(first, sets, percent))
-
-    def apart() -> DataFrame:
-        """Rows of buckets that hold several components, with the bucket's leading one."""
-        labels = connected(links).withColumnsRenamed({"node": "doc"})
-        labelled = met.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        leaders = labelled.groupBy("bucket").agg(
-            F.min("component").alias("leading"), F.max("component").alias("other"),
-            F.min_by("doc", F.struct("component", F.xxhash64("doc", "bucket"))).alias("hub"))
-        return saved(labelled.join(leaders.where("leading != other").drop("other"), "bucket"))
-
-    mixed_buckets = apart()
-    some = (mixed_buckets.where("component != leading").select("hub", "doc").distinct()
-            .withColumn("trial", F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64("hub", "doc"), "hub")))
-            .where(F.col("trial") <= TRIALS).select("hub", "doc"))
-    links = saved(links.union(confirmed(some, sets, percent)))
-    return links.union(links_in_blocks(apart(), sets, percent))
+    shared = met.where("doc != first").groupBy("doc", "first").agg(F.count("*").alias("buckets"))
+    nearest = shared.groupBy("doc").agg(F.max_by("first", F.struct("buckets", -F.col("first"))).alias("hub"))
+    links = saved(confirmed(nearest.select("hub", "doc"), sets, percent))
+    labels = connected(links).withColumnsRenamed({"node": "doc"})
+    labelled = met.join(labels, "doc", "left").select("bucket", "doc", F.coalesce("component", "doc").alias("component"))
+    leaders = labelled.groupBy("bucket").agg(F.min("component").alias("leading"), F.max("component").alias("other"))
+    apart = labelled.join(leaders.where("leading != other").drop("other"), "bucket")
+    return links.union(links_in_blocks(apart, sets, percent))
 
 
 def links_in_blocks(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -230,7 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     whole_set = ["set_a", "set_b", "n_shingles"]
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     leaders = usable.groupBy(*whole_set).agg(F.min("doc_id").alias("leader"), F.any_value("bands").alias("bands"))
-    banded = leaders.select(F.explode("bands").alias("bucket"), F.col("leader").alias("doc"), "n_shingles")
+    banded = leaders.select(F.explode("bands").alias("bucket"), F.col("leader").alias("doc"))
     crowded = (banded.groupBy("bucket").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                .where("first != last").drop("last"))
     met = saved(banded.join(crowded, "bucket"))
