@@ -20,7 +20,7 @@ from starsales.llm.label_chain import LIMIT, Chains, fit, marginals
 from starsales.llm.tables import read_table
 from starsales.llm.text_arrays import Spans, Texts, byte_slices, mixed, span_hashes, texts_of, words_of
 
-#: Labelled documents of each kind that the model learns from, and the longest such text in bytes.
+#: Labelled documents of each kind that the model learns from, less those with longer texts in bytes.
 #: Together they bound the memory of the fit; scoring has no such bounds.
 SAMPLE_DOCUMENTS = 750
 SAMPLE_BYTES = 12_000
@@ -199,10 +199,11 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 def training_sample(docs: DataFrame, usable: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of a bounded, repeatable choice of labelled documents."""
-    texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
-    kinds = [texts.join(usable.where(F.col("toxic") == kind), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for kind in (0, 1)]
-    return kinds[0].union(kinds[1]).select("text", "toxic")
+    chosen = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+              for kind in (0, 1)]
+    # The choice has a fixed size, so it goes to the texts and not the texts to it.
+    return (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
+            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic"))
 
 
 def document_toxicity_job(spark: SparkSession, source: str) -> DataFrame:
