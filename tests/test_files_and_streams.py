@@ -192,3 +192,78 @@ def test_compaction_writes_the_current_star(spark, scratch, star_dir):
     compacted = read_star(spark, output)
     assert sorted(map(tuple, compacted.fact.collect())) == sorted(map(tuple, current.collect()))
     assert compacted.customers.count() == 3 and compacted.products.count() == 3
+
+
+def test_rows_do_not_depend_on_how_files_are_packed(spark, scratch):
+    for i in range(12):
+        order = HEADERS[i % 5:] + HEADERS[:i % 5]
+        write_csv(os.path.join(scratch, f"{i:02d}.csv"), order, SIX_LINES)
+    read = read_delivered_csv(spark, scratch)
+    want = sorted((f"{i:02d}.csv", n + 2, *line) for i in range(12) for n, line in enumerate(SIX_LINES))
+    for tasks in ("1", "7", "40"):
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks)
+        try:
+            got = sorted((os.path.basename(r.source_file), r.line_no, *tuple(r)[:21]) for r in read.collect())
+        finally:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+        assert got == want
+
+
+def test_extra_columns_are_ignored_however_many(spark, scratch):
+    # Made-up file: 130 columns that nobody asked for stand before the business columns.
+    with open(os.path.join(scratch, "wide.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        w = csv.writer(fh, lineterminator="\n")
+        w.writerow([f"Extra {i % 100}" for i in range(130)] + HEADERS)
+        w.writerows([["?"] * 130 + ["" if v is None else v for v in line] for line in SIX_LINES])
+    assert sorted(tuple(r) for r in read_sales_csv(spark, scratch).collect()) == sorted(map(tuple, SIX_LINES))
+
+
+def test_clean_files_load_through_to_a_star(spark, scratch):
+    from starsales.plans.load import load_sales_export_files
+    from starsales.sources.star import read_star
+    clean = [list(line) for line in SIX_LINES]
+    clean[1][19] = "0.1"                                   # three places would be refused
+    for name, lines in (("a.csv", clean[:2]), ("b.csv", clean[2:])):
+        os.makedirs(os.path.join(scratch, "in"), exist_ok=True)
+        write_csv(os.path.join(scratch, "in", name), HEADERS, lines)
+    status = load_sales_export_files(spark, os.path.join(scratch, "in"), os.path.join(scratch, "star"))
+    assert [tuple(r) for r in status.collect()] == [
+        ("dim_customers", "loaded", 3), ("dim_products", "loaded", 3), ("fact_orders", "loaded", 6)]
+    assert read_star(spark, os.path.join(scratch, "star")).fact.count() == 6
+
+
+def test_streams_take_files_of_any_age(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    first, second, third = deliveries()
+    landing_file(landing, *third)
+    export_stream.stream_loss_alerts(spark, landing, os.path.join(scratch, "a"))
+    for late in (first, second):
+        landing_file(landing, *late)
+        old = os.path.join(landing, late[0] + ".parquet")
+        os.utime(old, (os.path.getmtime(old) - 40 * 86_400,) * 2)
+    alerts = export_stream.stream_loss_alerts(spark, landing, os.path.join(scratch, "a"))
+    assert alerts.count() == 5
+
+
+def test_only_a_missing_path_counts_as_not_stored(spark, scratch):
+    from starsales.sources.star import read_if_stored
+    assert read_if_stored(spark, os.path.join(scratch, "nothing"), "a int") is None
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "wb") as fh:
+        fh.write(b"not a Parquet file, made up for the test")
+    with pytest.raises(Exception):
+        read_if_stored(spark, broken).collect()
+
+
+def test_a_stopped_trend_batch_leaves_no_trace(spark, scratch):
+    from starsales.streaming import trend_state
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "trend")
+    os.makedirs(landing)
+    landing_file(landing, "e1.csv", SIX_LINES, dt.datetime(2022, 1, 3, 6))
+    before = sorted(map(tuple, export_stream.stream_monthly_trend(spark, landing, target).collect()))
+    # A later batch stopped after it had written its lines, but not which months they replace.
+    os.makedirs(os.path.join(target, trend_state.CURRENT, "batch_id=1", "order_month=2020-01-01"))
+    assert sorted(map(tuple, trend_state.latest_trend(spark, target).collect())) == before
+    assert trend_state._current_lines(spark, target, 2).count() == 6

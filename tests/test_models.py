@@ -109,3 +109,20 @@ def test_forecast_on_held_out_year(spark):
     assert sorted(got) == sorted(actual)
     error = sum(abs(got[m] - s) / s for m, s in actual.items()) / len(actual)
     assert error <= 0.30
+
+
+def test_loss_model_takes_any_number_of_labels(spark):
+    # Made-up lines over 100 sub-categories; half of them lose money when discounted.
+    lines = spark.range(4000).select(
+        F.col("id").alias("row_id"), F.to_date(F.lit("2020-01-01")).alias("order_date"), F.lit("Ground").alias("ship_mode"),
+        F.lit("C").alias("customer_id"), (F.col("id") % 100).cast("string").alias("product_id"),
+        F.when(F.col("id") % 7 > 0, F.lit(10)).cast("decimal(10,2)").alias("sales"), F.lit(1).alias("quantity"),
+        (F.col("id") % 3 / 10).cast("decimal(4,2)").alias("discount"),
+        F.when((F.col("id") % 3 == 2) & (F.col("id") % 2 == 0), -1).otherwise(1).cast("decimal(10,2)").alias("profit"))
+    products = spark.range(100).select(F.col("id").cast("string").alias("product_id"), F.lit("X").alias("category"),
+                                       F.concat(F.lit("sub "), "id").alias("sub_category"))
+    customers = spark.createDataFrame([("C", "Retail", "East")], "customer_id string, segment string, region string")
+    features = risk.line_features(lines, customers, products)
+    assert features.where("sales_bucket is null").count() == lines.where("sales is null").count() > 0
+    model = risk.fit_loss_model(features, dt.date(2021, 1, 1))
+    assert risk.score_lines(model, features).where("loss_probability is not null").count() == 4000

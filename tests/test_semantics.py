@@ -239,9 +239,9 @@ def test_empty_summary_writes_explicit_nulls(spark, scratch):
     assert record.latest_month is None and record.top_10_worst_orders == []
     path = os.path.join(scratch, "summary.json")
     write_summary_json(s, path)
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(path)) if f.endswith(".json"))
-    saved = json.loads(text)
+    write_summary_json(s, path)                            # replaces the earlier file
+    with open(path, encoding="utf-8") as fh:
+        saved = json.loads(fh.read())
     assert list(saved) == summary.SUMMARY_FIELDS
     assert saved["latest_month"] is None and "latest_mom_growth_pct" in saved
 
@@ -290,3 +290,24 @@ def test_report_plans_stay_in_the_jvm(six):
 
 def test_export_columns_are_the_business_columns():
     assert len(EXPORT_COLUMNS) == 21 and Row(*EXPORT_COLUMNS)
+
+
+def test_number_text_must_end_where_the_number_ends(spark):
+    # Made-up values: a line break after the number makes it another text.
+    from starsales.functions import parsing
+    bad = spark.createDataFrame([("12.345\n", "123\n", "1/5/2020\n")], "money string, id string, day string")
+    got = bad.select(parsing.parse_money("money"), parsing.parse_row_id("id"), parsing.parse_int("id"),
+                     parsing.parse_date("day")).first()
+    assert tuple(got) == (None, None, None, None)
+
+
+def test_loss_lines_and_region_categories_by_hand(six):
+    losses = reports.loss_making_lines(six["fact"], six["products"])
+    assert [(r.row_id, r.category, r.profit) for r in losses.collect()] == [
+        (4, "Paper", D("-30.00")), (2, "Paper", D("-5.01")), (5, "Samples", D("-2.00"))]
+    cells = reports.region_category_performance(six["fact"], six["customers"], six["products"])
+    # C-1 moved, but all of its lines count for its first region.
+    assert {(r.region, r.category): (r.total_sales, r.total_profit) for r in cells.collect()} == {
+        ("East", "Desks"): (D("300.01"), D("60.00")), ("East", "Paper"): (D("50.00"), D("-5.01")),
+        ("West", "Paper"): (D("100.00"), D("-30.00")), ("West", "Samples"): (D("0.00"), D("-2.00")),
+        ("NA", "Desks"): (D("80.00"), D("8.00"))}
