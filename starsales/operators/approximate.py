@@ -36,19 +36,15 @@ def approx_regional_reach(fact: DataFrame, customers: DataFrame,
                           lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct orders, buyers and exact sales per customer region.
 
-    Each customer's orders are summarised as one sketch before the join; the
-    region's sketches are then merged and estimated.  Buyers are counted from
-    the one-row-per-customer summary, so that count is exact.
+    Lines get their region first, so each task keeps one sketch of orders and
+    one of buyers per region, and only these travel.
     """
-    per_customer = (fact.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id")
-                    .agg(F.hll_sketch_agg("order_id", lg_k).alias("orders"),
-                         F.sum("sales").alias("total_sales")))
-    return (per_customer.join(customers.select("customer_id", "region"), "customer_id")
+    return (fact.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "sales")
+            .join(customers.select("customer_id", "region"), "customer_id")
             .groupBy("region")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("orders", True)).alias("order_count_estimate"),
-                 F.count(F.lit(1)).alias("customer_count_estimate"),
-                 F.sum("total_sales").cast(TOTAL).alias("total_sales")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).alias("order_count_estimate"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customer_count_estimate"),
+                 F.sum("sales").cast(TOTAL).alias("total_sales")))
 
 
 def approx_segment_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:

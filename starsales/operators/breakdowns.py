@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsales.functions.measures import (
     decimal_mean, discount_band, margin_pct, month_start, pct_change, ship_days, totals)
+from starsales.operators.reports import with_order_counts
 from starsales.schema import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES, TOTAL
 from starsales.session import output_root
 from starsales.sources.star import read_customers, read_fact, read_products, write_table
@@ -36,14 +37,14 @@ def sales_star_flat(fact: DataFrame, customers: DataFrame, products: DataFrame)
 
 def region_monthly_trend(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders, totals and margin per customer region and calendar month."""
-    per_order = (fact.where(F.col("customer_id").isNotNull())
-                 .groupBy("customer_id", month_start("order_date").alias("order_month"), "order_id")
-                 .agg(*totals()))
-    return (per_order.join(customers.select("customer_id", "region"), "customer_id")
-            .groupBy("region", "order_month")
-            .agg(F.count_distinct("order_id").alias("order_count"),
-                 *_resum("total_sales", "total_profit"))
-            .withColumn("profit_margin_pct", margin_pct("total_profit", "total_sales"))
+    dated = fact.withColumn("order_month", month_start("order_date"))
+    per_customer = (dated.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id", "order_month").agg(*totals()))
+    by_region = (per_customer.join(customers.select("customer_id", "region"), "customer_id")
+                 .groupBy("region", "order_month").agg(*_resum("total_sales", "total_profit")))
+    return (with_order_counts(by_region, dated, customers, ["order_month"])
+            .select("region", "order_month", "order_count", "total_sales", "total_profit",
+                    margin_pct("total_profit", "total_sales").alias("profit_margin_pct"))
             .orderBy(F.asc_nulls_last("region"), F.asc_nulls_last("order_month")))
 
 

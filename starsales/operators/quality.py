@@ -86,16 +86,15 @@ def check_primary_keys(raw: DataFrame, fact: DataFrame, customers: DataFrame,
     The export is reduced to one row per key first; those key counts (small
     next to the stored star) are what meet the stored tables.
     """
-    fact_keys = (raw.select(parse_row_id("row_id").alias("key"))
-                 .groupBy("key").agg(F.count(F.lit(1)).alias("row_count")))
+    fact_keys = computed_once(raw.select(parse_row_id("row_id").alias("key"))
+                              .groupBy("key").agg(F.count(F.lit(1)).alias("row_count")))
     null_keys = fact_keys.where(F.col("key").isNull()).select(
         F.lit("fact_orders").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
         F.lit("null").alias("problem"), "row_count")
     repeated = fact_keys.where(F.col("key").isNotNull() & (F.col("row_count") > 1)).select(
         F.lit("fact_orders").alias("table_name"), F.col("key").cast("string").alias("key_value"),
         F.lit("repeated").alias("problem"), "row_count")
-    present = computed_once(fact_keys.where(F.col("key").isNotNull()))
-    stored_fact = (fact.select(F.col("row_id").alias("key")).join(present, "key")
+    stored_fact = (fact.select(F.col("row_id").alias("key")).join(fact_keys, "key")
                    .select(F.lit("fact_orders").alias("table_name"),
                            F.col("key").cast("string").alias("key_value"),
                            F.lit("stored").alias("problem"), "row_count"))
@@ -135,11 +134,13 @@ def check_foreign_keys(fact: DataFrame, customers: DataFrame, products: DataFram
     """Stored lines whose non-null customer or product id names no dimension row.
 
     Ids compare as exact text.  A line can give two rows; NULL ids are not
-    violations.
+    violations.  The distinct ids meet the dimension first; lines are fetched
+    only for the few that it lacks.
     """
     def dangling(column: str, dim: DataFrame) -> DataFrame:
-        return (fact.select("row_id", column).where(F.col(column).isNotNull())
-                .join(dim.select(column), column, "left_anti")
+        lines = fact.select("row_id", column).where(F.col(column).isNotNull())
+        unknown = lines.select(column).distinct().join(dim.select(column), column, "left_anti")
+        return (lines.join(unknown, column, "left_semi")
                 .select("row_id", F.lit(column).alias("column_name"), F.col(column).alias("value")))
 
     return dangling("customer_id", customers).unionByName(dangling("product_id", products))

@@ -120,19 +120,35 @@ def regional_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders and buyers, totals and margin per customer region.
 
     Each line counts under its customer's stored region, whatever address the
-    line once had.  The fact is first reduced to one row per (customer,
-    order), which keeps both distinct counts exact.  Sales descending.
+    line once had.  The fact is first reduced to one row per customer, so a
+    key account is one row before the join.  Sales descending.
     """
-    per_order = _by_key(fact.where(F.col("customer_id").isNotNull()), ["customer_id", "order_id"])
-    return (per_order.join(customers.select("customer_id", "region"), "customer_id")
-            .groupBy("region")
-            .agg(F.count_distinct("order_id").alias("order_count"),
-                 F.count_distinct("customer_id").alias("customer_count"),
-                 *_resum("total_sales", "total_profit"))
-            .withColumn("profit_margin_pct", margin_pct("total_profit", "total_sales"))
+    per_customer = customer_totals(fact).join(customers.select("customer_id", "region"), "customer_id")
+    by_region = per_customer.groupBy("region").agg(
+        F.count(F.lit(1)).alias("customer_count"), *_resum("total_sales", "total_profit"))
+    return (with_order_counts(by_region, fact, customers, [])
+            .select("region", "order_count", "customer_count", "total_sales", "total_profit",
+                    margin_pct("total_profit", "total_sales").alias("profit_margin_pct"))
             .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("region")))
 
 
+def with_order_counts(by_region: DataFrame, fact: DataFrame, customers: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the distinct orders of each region (and of ``keys``, columns of ``fact``) to a regional table.
+
+    Only distinct (customer, order) pairs go through this count; the totals
+    need no more than one row per customer.
+    """
+    group = ["region", *keys]
+    orders = (fact.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+              .select("customer_id", "order_id", *keys).distinct()
+              .join(customers.select("customer_id", "region"), "customer_id")
+              .groupBy(*group).agg(F.count_distinct("order_id").alias("order_count"))
+              .withColumnsRenamed({name: f"of_{name}" for name in group}))
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in group]
+    return (by_region.join(orders, same, "left").drop(*(f"of_{name}" for name in group))
+            .withColumn("order_count", F.coalesce("order_count", F.lit(0))))
+
+
 def region_category_performance(fact: DataFrame, customers: DataFrame,
                                 products: DataFrame) -> DataFrame:
     """Totals for each (customer region, product category) pair that occurs.

@@ -8,8 +8,8 @@ Two policies:
 * ``load_export_with_quarantine`` -- bad and superseded rows are set aside in
   a quarantine table with their reasons, and the rest is loaded.
 
-Both write customers, then products, then order lines, each replacing any
-earlier output at the target, so a rerun after a stop ends as one run would.
+Both write customers, then products, then order lines, into a folder that takes
+the target's place once all are written; a stop leaves the target as it was.
 Only counts reach the driver.
 """
 
@@ -25,7 +25,7 @@ from starsales.operators.quality import has_violation, violation_reasons
 from starsales.schema import DELIVERY_ORDER, EXPORT_COLUMNS, FACT_COLUMNS, STAR_TABLES
 from starsales.session import checkpoint_root, output_root
 from starsales.sources.export_csv import read_delivered_csv
-from starsales.sources.star import read_export, write_table
+from starsales.sources.star import published_together, read_export, write_table
 
 
 def _status(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -55,11 +55,12 @@ def load_sales_export(spark: SparkSession, raw: DataFrame, target: str) -> DataF
     if problems["bad_rows"] or problems["missing_ids"] or problems["repeated_id_rows"]:
         return _status(spark, [(name, "rejected", 0) for name in STAR_TABLES])
     counts = {}
-    for name, build in (("dim_customers", build_dim_customers),
-                        ("dim_products", build_dim_products),
-                        ("fact_orders", build_fact_lines)):
-        path = write_table(build(raw), target, name)
-        counts[name] = spark.read.parquet(path).count()
+    with published_together(spark, target) as folder:
+        for name, build in (("dim_customers", build_dim_customers),
+                            ("dim_products", build_dim_products),
+                            ("fact_orders", build_fact_lines)):
+            path = write_table(build(raw), folder, name)
+            counts[name] = spark.read.parquet(path).count()
     return _status(spark, [(name, "loaded", counts[name]) for name in STAR_TABLES])
 
 
@@ -114,12 +115,13 @@ def load_export_with_quarantine(spark: SparkSession, raw: DataFrame, target: str
     """
     kept, quarantine = quarantine_split(raw, checkpoint=True)
     counts = {}
-    for name, df in (("quarantine", quarantine),
-                     ("dim_customers", build_dim_customers(kept)),
-                     ("dim_products", build_dim_products(kept)),
-                     ("fact_orders", conform_sales_export(kept).select(*FACT_COLUMNS))):
-        path = write_table(df, target, name)
-        counts[name] = spark.read.parquet(path).count()
+    with published_together(spark, target) as folder:
+        for name, df in (("quarantine", quarantine),
+                         ("dim_customers", build_dim_customers(kept)),
+                         ("dim_products", build_dim_products(kept)),
+                         ("fact_orders", conform_sales_export(kept).select(*FACT_COLUMNS))):
+            path = write_table(df, folder, name)
+            counts[name] = spark.read.parquet(path).count()
     order = ["dim_customers", "dim_products", "fact_orders", "quarantine"]
     return spark.createDataFrame([(n, counts[n]) for n in order], "table_name string, row_count bigint")
 

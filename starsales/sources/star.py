@@ -8,6 +8,9 @@ so filters and column selections reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -90,6 +93,24 @@ def write_star_tables(star: Star, database: str, mode: str = "overwrite") -> Non
     star.fact.write.mode(mode).format("parquet").saveAsTable(f"{database}.fact_orders")
 
 
+@contextmanager
+def published_together(spark: SparkSession, target: str) -> Iterator[str]:
+    """A folder to write tables into, which takes the place of ``target`` once all are written.
+
+    A stop before that leaves ``target`` as it was.  An earlier store there is
+    kept beside it under another name.
+    """
+    target, run = target.rstrip("/"), uuid.uuid4().hex[:12]
+    staged = f"{target}.loading-{run}"
+    yield staged
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        files.rename(path(target), path(f"{target}.replaced-{run}"))
+    if not files.rename(path(staged), path(target)):
+        raise OSError(f"could not publish {staged} as {target}")
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
     """Write ``df`` as table ``name`` under ``root`` and return its path."""
     path = table_path(root, name)
