@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -68,10 +70,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Default root for tables written by the batch and streaming jobs.
 
-    Uses ``starsales.output.dir`` when set, else a ``starsales`` folder in the
-    session's warehouse directory.
+    Uses ``spark.starsales.output.dir`` when set (``spark-submit`` only passes
+    names that begin with ``spark.``), or ``starsales.output.dir``, else a
+    ``starsales`` folder in the session's warehouse directory.
     """
-    configured = spark.conf.get("starsales.output.dir", None)
+    configured = (spark.conf.get("spark.starsales.output.dir", None)
+                  or spark.conf.get("starsales.output.dir", None))
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or os.path.abspath("spark-warehouse")
