@@ -14,6 +14,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ from starsales.session import scratch_dir
 ARCHIVE_BYTES = 1 << 30
 #: Payloads below this size are never replaced by a revisit record.
 LEAST_REVISIT_BYTES = 0
+#: Records that a task hands on at a time.
+BATCH_RECORDS = 10_000
 #: When the pages were fetched, as far as their table tells.
 CAPTURED = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -124,13 +127,13 @@ def write_streams(pages: DataFrame, folder: str) -> DataFrame:
         write, "archive string, page_id long, payload_digest string, payload_bytes long")
 
 
-def _each_archive(work: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> Callable:
+def _each_archive(work: Callable[[dict], Iterator[tuple]], schema: pa.Schema,
+                  batch_records: int = BATCH_RECORDS) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found, held = work(row), True
-                while held:
-                    held = [record for record, _ in zip(found, range(10_000))]
+                found = work(row)
+                while held := list(islice(found, batch_records)):
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in held], schema)
     return run
 
@@ -165,7 +168,7 @@ def normalise(archives: DataFrame, source: str, target: str) -> DataFrame:
     return archives.mapInArrow(_each_archive(rewrite, pa.schema([("archive", pa.string())])), "archive string")
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
     """Every record of the named archives, each read from its own place by the index.
 
     A response's size and digest are taken from the payload itself, a revisit's from its headers.
@@ -189,7 +192,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
-    return archives.mapInArrow(_each_archive(read, schema), RECORD)
+    return archives.mapInArrow(_each_archive(read, schema, batch_records), RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:

@@ -35,6 +35,13 @@ def test_round_trip(spark, scratch):
     assert text.count(b"WARC-Type: revisit") == 3 and text.count(b"<p>same</p>") == 1
 
 
+def test_an_archive_of_several_batches(spark, scratch):
+    pages = spark.range(20).selectExpr("id as page_id", "'' as url", "string(id) as html").coalesce(1)
+    archives = archive_pages(pages, f"{scratch}/batches")
+    found = read_archives(archives, f"{scratch}/batches/records", batch_records=3).collect()
+    assert archives.count() == 1 and sorted(r.page_id for r in found) == list(range(20))
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     archives = archive_pages(pages, f"{scratch}/none")
