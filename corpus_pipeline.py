@@ -51,8 +51,8 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Where each piece of each document's tokens stands in the training sequences."""
-    return pack_documents(docs)
+    """The training sequences: each piece of each document's tokens, with its ids and its place."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -165,7 +165,10 @@ def packed_documents_job(spark: SparkSession, source: str) -> DataFrame:
     return pack_documents(read_table(spark, source, "documents"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize with the 50k byte-level vocabulary and pack, keeping a checksum of each piece's ids."""
+def pack_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Tokenize with the 50k byte-level vocabulary and pack, keeping a checksum of each piece's ids.
+
+    ``with_ids`` keeps the token ids too, as ``ids``.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(saved(token_pieces(docs, vocabulary)))
+    return pack(saved(token_pieces(docs, vocabulary, with_ids=with_ids)))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import documents, made_up_texts
 
@@ -23,3 +28,15 @@ def test_stages_in_turn(spark, scratch):
 def test_the_whole_run(spark, scratch):
     documents(spark, made_up_texts(40)).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() > 0
+
+
+def test_packed_documents_keep_their_token_ids(spark, scratch):
+    docs = documents(spark, made_up_texts(40)).dropDuplicates(["doc_id"])
+    docs.write.parquet(f"{scratch}/texts")
+    found = defaultdict(dict)
+    for row in corpus_pipeline.packing_stage(spark, spark.read.parquet(f"{scratch}/texts"), scratch).collect():
+        found[row.doc_id][row.start] = row.ids
+    model = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    for doc in docs.collect():
+        ids = [i for _, piece in sorted(found[doc.doc_id].items()) for i in piece]
+        assert ids == model.encode(doc.text or "", add_special_tokens=False).ids + [0]
