@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsales.llm.label_chain import LIMIT, Chains, fit, marginals
-from starsales.llm.tables import read_table
+from starsales.llm.tables import read_table, saved
 from starsales.llm.text_arrays import Spans, Texts, byte_slices, mixed, span_hashes, texts_of, words_of
 
-#: Labelled documents of each kind that the model learns from, less those with longer texts in bytes.
+#: Labelled documents of each kind that the model learns from at most, and the bytes of all their texts.
 #: Together they bound the memory of the fit; scoring has no such bounds.
 SAMPLE_DOCUMENTS = 750
-SAMPLE_BYTES = 12_000
+SAMPLE_BYTES = 9_000_000
 #: Lines that the field learns from, for each line with a toxic word.
 CLEAN_LINES = 3
 #: Bytes of the word beginnings that are features beside the whole word.
@@ -197,13 +197,24 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
 
 
-def training_sample(docs: DataFrame, usable: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of a bounded, repeatable choice of labelled documents."""
-    chosen = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-              for kind in (0, 1)]
+def training_sample(docs: DataFrame, usable: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """``text`` and ``toxic`` of a bounded, repeatable choice of labelled documents.
+
+    A document that no longer fits into ``sample_bytes`` leaves its place to the next ones.
+    """
+    sized = saved(docs.select("doc_id", F.octet_length("text").alias("size"))
+                  .where(F.col("size") <= sample_bytes).join(usable, "doc_id"))
+    chosen = {}
+    for kind in (0, 1):
+        left = sample_bytes
+        for doc_id, size in (sized.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id", "size")
+                             .select("doc_id", "size").limit(SAMPLE_DOCUMENTS).collect()):
+            if size <= left:
+                chosen[doc_id, kind] = True
+                left -= size
     # The choice has a fixed size, so it goes to the texts and not the texts to it.
-    return (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-            .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic"))
+    ids = docs.sparkSession.createDataFrame(list(chosen), sized.select("doc_id", "toxic").schema)
+    return docs.join(F.broadcast(ids), "doc_id").select("text", "toxic")
 
 
 def document_toxicity_job(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from starsales.llm.label_chain import Chains, marginals
-from starsales.llm.toxicity import learn, score_documents
+from starsales.llm.toxicity import learn, score_documents, training_sample
 from tests.llm.corpus import made_up_texts
 
 
@@ -55,3 +55,12 @@ def test_scores_and_spans_on_unseen_texts(spark):
 def test_without_labels_nothing_is_toxic(spark):
     assert learn(pa.table({"text": pa.array(["a"], pa.string()), "toxic": pa.array([0])})) is None
     assert score_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string"), None).first().score == 0
+
+
+def test_long_documents_are_learnt_from_too(spark):
+    docs = spark.range(8).selectExpr("id as doc_id", "repeat('word ', if(id < 2, 20000, 4000)) as text")
+    labels = spark.range(8).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    assert sorted(r.toxic for r in training_sample(docs, labels).collect()) == [0] * 4 + [1] * 4
+    # Two texts of 20 kB fit for each kind; the text of 100 kB doesn't, and takes no place.
+    assert sorted((len(r.text), r.toxic) for r in training_sample(docs, labels, 50_000).collect()) == [
+        (20_000, 0), (20_000, 0), (20_000, 1), (20_000, 1)]
