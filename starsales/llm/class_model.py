@@ -33,8 +33,12 @@ class ClassModel(NamedTuple):
     def new(cls, base: np.ndarray, rows: int) -> ClassModel:
         return cls(base.astype(np.float32), np.zeros((rows, len(base)), np.float32), np.zeros(rows, np.int64))
 
+    def packed(self) -> ClassModel:
+        """The same in half the room, for sending it to tasks."""
+        return self._replace(table=self.table.astype(np.float16))
+
     def copy(self) -> ClassModel:
-        return ClassModel(self.base, self.table.copy(), self.uses.copy())
+        return ClassModel(self.base, self.table.astype(np.float32), self.uses.copy())
 
 
 def context_rows(codes: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray:

@@ -21,8 +21,10 @@ from starsales.llm.class_model import ClassModel, add_rows, class_scores, contex
 from starsales.llm.tables import read_table, saved
 from starsales.llm.text_arrays import Texts, byte_slices, mixed, ranges, span_hashes, texts_of, words_of
 
-#: Classes of words, and rows of the table of context features: together the size of the model.
+#: Classes of words, and rows of the table of context features at most: together the size of the model.
 CLASSES, TABLE_ROWS = 128, 1 << 17
+#: Tokens of the training text for each row of a smaller table.
+ROW_TOKENS = 8
 #: Words whose counts every task holds at most (16 bytes each).
 KNOWN_WORDS = 1 << 20
 #: The training documents are learned from in this many parts; tasks exchange what they learned after each.
@@ -112,7 +114,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     codes[texts.starts[:-1] == texts.starts[1:]] = END
     held = frequent.column("count").to_numpy()
     single = CLASSES // 2
-    classes = single + 1 + (mixed(codes) % np.uint64(CLASSES - single - 1)).astype(np.int64)
+    classes = single + 1 + (mixed(codes) % np.uint64(CLASSES - single - 1)).astype(np.int16)
     classes[:single] = np.arange(1, len(classes[:single]) + 1)
     mass = np.bincount(classes, held, CLASSES)
     mass[0] = (tokens or 0) - held.sum()
@@ -130,14 +132,14 @@ def train(docs: DataFrame, words: Vocabulary) -> ClassModel:
     """
     # Class 0 always stays possible, for words that no training text has.
     mass = np.maximum(words.mass, np.arange(CLASSES) == 0)
-    rows = min(TABLE_ROWS, 1 << max(words.tokens, 1).bit_length())
+    rows = min(TABLE_ROWS, 1 << (words.tokens // ROW_TOKENS).bit_length())
     model = ClassModel.new(np.where(mass > 0, np.log(np.maximum(mass, 1) / mass.sum()), -1e9), rows)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = 1 + min(size // PARTS // TASK_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     for part in range(PARTS):
         chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part).select("text").coalesce(tasks)
-        found = chosen.mapInArrow(_learner(model, words), "row int, uses long, change binary")
-        merged = found.repartition("row").mapInArrow(_merger(model), "row int, uses long, change binary").toArrow()
+        found = chosen.mapInArrow(_learner(model.packed(), words), "row int, uses long, change binary")
+        merged = found.repartition("row").mapInArrow(_merger(*model.table.shape), "row int, uses long, change binary").toArrow()
         at = merged.column("row").to_numpy()
         model.table[at] += _changes(merged.column("change"), CLASSES)
         model.uses[at] += merged.column("uses").to_numpy()
@@ -168,9 +170,7 @@ def _learner(model: ClassModel, words: Vocabulary):
     return learn
 
 
-def _merger(model: ClassModel):
-    rows, classes = model.table.shape
-
+def _merger(rows: int, classes: int):
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change, uses = np.zeros((rows, classes), np.float32), np.zeros(rows, np.int64)
         for batch in batches:
@@ -191,11 +191,12 @@ def _scorer(model: ClassModel, words: Vocabulary):
     total = words.tokens + words.words + 1
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = model.copy()
         for batch in byte_slices(batches, "text"):
             texts = texts_of(batch.column("text"), lower=True)
             tokens, first, end = tokens_of(texts)
             classes, counts = words.entries(tokens.codes)
-            likely = class_scores(model, context_rows(tokens.codes, tokens.starts, len(model.table)), classes)
+            likely = class_scores(own, context_rows(tokens.codes, tokens.starts, len(own.table)), classes)
             known, count = counts > 0, batch.num_rows
             likely[known] += np.log10(counts[known] / words.mass[classes[known]])
             add = lambda values: np.bincount(tokens.row[known], values, count)
@@ -234,7 +235,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = saved(word_counts(training))
     words = vocabulary(counts)
     model = train(training, words)
-    partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_scorer(model, words), PARTIAL)
+    partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_scorer(model.packed(), words), PARTIAL)
     # A text's own row has no word to look up.  It gets a key that no word can have and that is never frequent.
     partial = partial.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string"))))
     found = partial.join(counts, "word", "left")
