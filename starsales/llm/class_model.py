@@ -16,6 +16,12 @@ from starsales.llm.text_arrays import mixed
 
 #: Tokens that are scored, or learned from, at a time.
 BATCH_TOKENS = 4096
+#: Tokens whose classes are compared at a time, few enough for a processor's cache.
+BLOCK_TOKENS = 512
+#: Rows for one place of the table that are added one by one.
+TURNS = 8
+#: Scores are kept within these bounds, so that their exponentials stay finite.
+LIMIT = 80.0
 #: How far a feature moves at its first use; later moves shrink with the root of the uses.
 FIRST_STEP = 2.0
 #: The context before a text's first token.
@@ -54,15 +60,18 @@ def context_rows(codes: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray
     return np.stack([(mixed(f + np.uint64(2)) % np.uint64(rows)).astype(np.int64) for f in features], 1)
 
 
-def _likely(model: ClassModel, features: np.ndarray) -> np.ndarray:
-    """The probability of every class for each token."""
-    scores = model.base + model.table[features[:, 0]]
-    for column in features.T[1:]:
-        scores += model.table[column]
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+def _odds(model: ClassModel, features: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """How likely every class is for each token, not yet divided by the sum; written to ``out``."""
+    more = np.empty((BLOCK_TOKENS, out.shape[1]), np.float32)
+    for first in range(0, len(features), BLOCK_TOKENS):
+        part = features[first:first + BLOCK_TOKENS]
+        here, next_ = out[first:first + len(part)], more[:len(part)]
+        np.take(model.table, part[:, 0], axis=0, out=here, mode="clip")
+        for column in part.T[1:]:
+            here += np.take(model.table, column, axis=0, out=next_, mode="clip")
+        here += model.base
+        np.exp(np.clip(here, -LIMIT, LIMIT, out=here), out=here)
+    return out[:len(features)]
 
 
 def _batches(count: int) -> Iterator[slice]:
@@ -71,40 +80,42 @@ def _batches(count: int) -> Iterator[slice]:
 
 def class_scores(model: ClassModel, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's own class."""
-    out = np.zeros(len(classes))
+    out, room = np.zeros(len(classes)), np.empty((BATCH_TOKENS, len(model.base)), np.float32)
     for part in _batches(len(classes)):
-        own = _likely(model, features[part])[np.arange(len(classes[part])), classes[part]]
-        out[part] = np.log10(np.maximum(own, 1e-30))
+        odds = _odds(model, features[part], room)
+        out[part] = np.log10(odds[np.arange(len(odds)), classes[part]] / odds.sum(1))
     return out
 
 
-def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add ``rows`` to the rows ``at`` of a table, where one may be named often.
+def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray, factors: np.ndarray) -> None:
+    """Add ``rows`` times their ``factors`` to the rows ``at`` of a table, where one may be named often.
 
-    Rows for the same place are added up in pairs first, then pairs of pairs, and so on; ``rows`` is
-    used up by that.
+    Rows for a place that is named often are added up first.  The others are added in turns, each of
+    which names a place once.
     """
     order = np.argsort(at, kind="stable")
-    at = at[order]
-    while True:
-        new = np.append(True, at[1:] != at[:-1])[:len(at)]
-        second = (np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))) % 2 == 1
-        if not second.any():
-            table[at] += rows[order]
-            return
-        pair = np.flatnonzero(second)
-        rows[order[pair - 1]] += rows[order[pair]]
-        at, order = at[~second], order[~second]
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    size = np.diff(first, append=len(at))
+    often = size > TURNS
+    for begin, count in zip(first[often].tolist(), size[often].tolist()):
+        same = order[begin:begin + count]
+        table[at[same[0]]] += factors[same] @ rows[same]
+    first, size = first[~often], size[~often]
+    for turn in range(size.max(initial=0)):
+        pick = order[first[size > turn] + turn]
+        for some in np.split(pick, range(BLOCK_TOKENS, len(pick), BLOCK_TOKENS)):
+            table[at[some]] += rows[some] * factors[some, None]
 
 
 def learn_from(model: ClassModel, features: np.ndarray, classes: np.ndarray) -> None:
     """Move the model's table along the likelihood's slope, one batch of tokens after the other."""
-    width = features.shape[1]
+    width, room = features.shape[1], np.empty((BATCH_TOKENS, len(model.base)), np.float32)
     for part in _batches(len(classes)):
-        slope = -_likely(model, features[part])
+        slope = _odds(model, features[part], room)
+        slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(slope)), classes[part]] += 1
         used = np.bincount(features[part].ravel(), minlength=len(model.uses))
         model.uses[:] += used
         for column in features[part].T:
-            step = FIRST_STEP / np.sqrt(model.uses[column] * np.maximum(used[column], 1)) / width ** 0.5
-            add_rows(model.table, column, slope * step[:, None].astype(np.float32))
+            step = FIRST_STEP / np.sqrt(model.uses[column] * used[column] * width)
+            add_rows(model.table, column, slope, step.astype(np.float32))

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ COUNT_BYTES = 16 << 20
 END = 0x2E
 
 
+_indexes: dict[str, object] = {}
+
+
 class Tokens(NamedTuple):
     """The tokens of several texts: code, text number, and the text's first token for each text."""
 
@@ -62,11 +66,14 @@ class Vocabulary(NamedTuple):
 
     def entries(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class and count of each token; both are 0 for words that tasks don't know."""
-        if not len(self.codes):
-            return np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        known = self.codes[at] == codes
-        return np.where(known, self.classes[at], 0), np.where(known, self.counts[at], 0)
+        at = self.index().get_indexer(codes)
+        return np.append(self.classes, np.int16(0))[at].astype(np.int64), np.append(self.counts, 0)[at]
+
+    def index(self) -> pd.Index:
+        """The codes as a hash index, built once by each worker."""
+        if _indexes.get("codes") is not self.codes:
+            _indexes.update(codes=self.codes, index=pd.Index(self.codes))
+        return _indexes["index"]
 
 
 def tokens_of(texts: Texts) -> tuple[Tokens, np.ndarray, np.ndarray]:
@@ -176,7 +183,7 @@ def _merger(rows: int, classes: int):
         for batch in batches:
             at, used = batch.column("row").to_numpy(), batch.column("uses").to_numpy()
             uses += np.bincount(at, used, rows).astype(np.int64)
-            add_rows(change, at, _changes(batch.column("change"), classes) * used[:, None].astype(np.float32))
+            add_rows(change, at, _changes(batch.column("change"), classes), used.astype(np.float32))
         at = np.flatnonzero(uses)
         yield from _changed_rows(at, uses[at], change[at] / uses[at][:, None])
 

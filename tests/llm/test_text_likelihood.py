@@ -85,11 +85,11 @@ def test_contexts_stay_within_a_text():
 
 
 def test_rows_named_often_are_all_added():
-    at = np.array([3, 1, 3, 3, 0, 3, 1])
-    table, rows = np.zeros((5, 2)), np.arange(14.0).reshape(7, 2)
+    at = np.array([3, 1, 3, 3, 0, 3, 1] + [2] * 20)
+    table, rows, factors = np.zeros((5, 2)), np.arange(54.0).reshape(27, 2), np.arange(27.0)
     wanted = np.zeros((5, 2))
-    np.add.at(wanted, at, rows)
-    add_rows(table, at, rows.copy())
+    np.add.at(wanted, at, rows * factors[:, None])
+    add_rows(table, at, rows, factors)
     assert table.tolist() == wanted.tolist()
 
 
