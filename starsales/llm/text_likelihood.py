@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,11 +146,14 @@ def train(docs: DataFrame, words: Vocabulary) -> ClassModel:
     tasks = 1 + min(size // PARTS // TASK_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     for part in range(PARTS):
         chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part).select("text").coalesce(tasks)
-        found = chosen.mapInArrow(_learner(model.packed(), words), "row int, uses long, change binary")
+        # Sent by itself, so that the tasks' copies can go as soon as the part is learned.
+        sent = docs.sparkSession.sparkContext.broadcast((model.packed(), words))
+        found = chosen.mapInArrow(_learner(sent), "row int, uses long, change binary")
         merged = found.repartition("row").mapInArrow(_merger(*model.table.shape), "row int, uses long, change binary").toArrow()
         at = merged.column("row").to_numpy()
         model.table[at] += _changes(merged.column("change"), CLASSES)
         model.uses[at] += merged.column("uses").to_numpy()
+        sent.destroy()
     return model
 
 
@@ -165,8 +169,9 @@ def _changed_rows(at: np.ndarray, uses: np.ndarray, change: np.ndarray) -> Itera
              pa.array([r.tobytes() for r in change[part].astype(np.float16)], pa.binary())], ["row", "uses", "change"])
 
 
-def _learner(model: ClassModel, words: Vocabulary):
+def _learner(sent: Broadcast):
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, words = sent.value
         own = model.copy()
         for batch in byte_slices(batches, "text"):
             tokens, _, _ = tokens_of(texts_of(batch.column("text"), lower=True))
