@@ -57,7 +57,7 @@ def context_rows(codes: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray
     second = starts + 1
     skipped[second[second < np.append(starts[1:], len(codes))]] = _START
     features = last, mixed(skipped + np.uint64(1)), mixed(last * np.uint64(3) + mixed(skipped))
-    return np.stack([(mixed(f + np.uint64(2)) % np.uint64(rows)).astype(np.int64) for f in features], 1)
+    return np.stack([(mixed(f + np.uint64(2)) % np.uint64(rows)).astype(np.int32) for f in features], 1)
 
 
 def _odds(model: ClassModel, features: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -87,24 +87,41 @@ def class_scores(model: ClassModel, features: np.ndarray, classes: np.ndarray) -
     return out
 
 
-def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray, factors: np.ndarray) -> None:
-    """Add ``rows`` times their ``factors`` to the rows ``at`` of a table, where one may be named often.
+class Places(NamedTuple):
+    """Different places of a table, how often each is named, and the names' positions in that order."""
+
+    named: np.ndarray
+    size: np.ndarray
+    first: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, at: np.ndarray) -> Places:
+        order = np.argsort(at)
+        first = np.flatnonzero(np.diff(at[order], prepend=-1))
+        return cls(at[order[first]], np.diff(first, append=len(at)), first, order)
+
+
+def add_rows(table: np.ndarray, places: Places, rows: np.ndarray, factors: np.ndarray) -> None:
+    """Add to each named place of a table the sum of its ``rows`` times the place's factor.
 
     Rows for a place that is named often are added up first.  The others are added in turns, each of
     which names a place once.
     """
-    order = np.argsort(at, kind="stable")
-    first = np.flatnonzero(np.diff(at[order], prepend=-1))
-    size = np.diff(first, append=len(at))
+    named, size, first, order = places
     often = size > TURNS
-    for begin, count in zip(first[often].tolist(), size[often].tolist()):
-        same = order[begin:begin + count]
-        table[at[same[0]]] += factors[same] @ rows[same]
-    first, size = first[~often], size[~often]
-    for turn in range(size.max(initial=0)):
-        pick = order[first[size > turn] + turn]
-        for some in np.split(pick, range(BLOCK_TOKENS, len(pick), BLOCK_TOKENS)):
-            table[at[some]] += rows[some] * factors[some, None]
+    for place in np.flatnonzero(often).tolist():
+        same = order[first[place]:first[place] + size[place]]
+        table[named[place]] += factors[place] * rows[same].sum(0)
+    left = np.flatnonzero(~often)
+    for turn in range(size[left].max(initial=0)):
+        left = left[size[left] > turn]
+        for begin in range(0, len(left), BLOCK_TOKENS):
+            some = left[begin:begin + BLOCK_TOKENS]
+            change = rows[order[first[some] + turn]]
+            change *= factors[some, None]
+            change += table[named[some]]
+            table[named[some]] = change
 
 
 def learn_from(model: ClassModel, features: np.ndarray, classes: np.ndarray) -> None:
@@ -114,8 +131,8 @@ def learn_from(model: ClassModel, features: np.ndarray, classes: np.ndarray) ->
         slope = _odds(model, features[part], room)
         slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(slope)), classes[part]] += 1
-        used = np.bincount(features[part].ravel(), minlength=len(model.uses))
-        model.uses[:] += used
         for column in features[part].T:
-            step = FIRST_STEP / np.sqrt(model.uses[column] * used[column] * width)
-            add_rows(model.table, column, slope, step.astype(np.float32))
+            places = Places.of(column)
+            model.uses[places.named] += places.size
+            steps = FIRST_STEP / np.sqrt(model.uses[places.named] * places.size * width)
+            add_rows(model.table, places, slope, steps.astype(np.float32))

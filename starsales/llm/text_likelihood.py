@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsales.llm.class_model import ClassModel, add_rows, class_scores, context_rows, learn_from
+from starsales.llm.class_model import ClassModel, Places, add_rows, class_scores, context_rows, learn_from
 from starsales.llm.tables import read_table, saved
 from starsales.llm.text_arrays import Texts, byte_slices, mixed, ranges, span_hashes, texts_of, words_of
 
@@ -105,7 +105,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in byte_slices(batches, "text", COUNT_BYTES):
             texts = texts_of(batch.column("text"), lower=True)
             tokens, first, end = tokens_of(texts)
-            _, at, counts = np.unique(tokens.codes, return_index=True, return_counts=True)
+            which, different = pd.factorize(tokens.codes)
+            at, counts = np.zeros(len(different), np.int64), np.bincount(which)
+            at[which] = np.arange(len(which))
             yield pa.RecordBatch.from_arrays([_strings(texts.data, first[at], end[at]), pa.array(counts)], ["word", "count"])
 
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
@@ -150,14 +152,15 @@ def train(docs: DataFrame, words: Vocabulary) -> ClassModel:
         sent = docs.sparkSession.sparkContext.broadcast((model.packed(), words))
         found = chosen.mapInArrow(_learner(sent), "row int, uses long, change binary")
         merged = found.repartition("row").mapInArrow(_merger(*model.table.shape), "row int, uses long, change binary").toArrow()
-        at = merged.column("row").to_numpy()
-        model.table[at] += _changes(merged.column("change"), CLASSES)
-        model.uses[at] += merged.column("uses").to_numpy()
+        for batch in merged.to_batches():
+            at = batch.column("row").to_numpy()
+            model.table[at] += _changes(batch.column("change"), CLASSES)
+            model.uses[at] += batch.column("uses").to_numpy()
         sent.destroy()
     return model
 
 
-def _changes(column: pa.ChunkedArray | pa.Array, classes: int) -> np.ndarray:
+def _changes(column: pa.Array, classes: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, classes).astype(np.float32)
 
 
@@ -188,7 +191,9 @@ def _merger(rows: int, classes: int):
         for batch in batches:
             at, used = batch.column("row").to_numpy(), batch.column("uses").to_numpy()
             uses += np.bincount(at, used, rows).astype(np.int64)
-            add_rows(change, at, _changes(batch.column("change"), classes), used.astype(np.float32))
+            places = Places.of(at)
+            add_rows(change, places, _changes(batch.column("change"), classes) * used[:, None].astype(np.float32),
+                     np.ones(len(places.named), np.float32))
         at = np.flatnonzero(uses)
         yield from _changed_rows(at, uses[at], change[at] / uses[at][:, None])
 

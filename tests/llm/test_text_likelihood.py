@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsales.llm import text_likelihood
-from starsales.llm.class_model import ClassModel, add_rows, class_scores, context_rows, learn_from
+from starsales.llm.class_model import ClassModel, Places, add_rows, class_scores, context_rows, learn_from
 from starsales.llm.text_likelihood import is_held_out, score_texts
 from tests.llm.corpus import documents, made_up_texts, words
 
@@ -86,10 +86,11 @@ def test_contexts_stay_within_a_text():
 
 def test_rows_named_often_are_all_added():
     at = np.array([3, 1, 3, 3, 0, 3, 1] + [2] * 20)
-    table, rows, factors = np.zeros((5, 2)), np.arange(54.0).reshape(27, 2), np.arange(27.0)
+    table, rows, factors = np.zeros((5, 2)), np.arange(54.0).reshape(27, 2), np.arange(5.0)
     wanted = np.zeros((5, 2))
-    np.add.at(wanted, at, rows * factors[:, None])
-    add_rows(table, at, rows, factors)
+    np.add.at(wanted, at, rows)
+    wanted[:4] *= factors[:4, None]
+    add_rows(table, Places.of(at), rows, factors[:4])
     assert table.tolist() == wanted.tolist()
 
 
