@@ -93,22 +93,56 @@ def write_star_tables(star: Star, database: str, mode: str = "overwrite") -> Non
     star.fact.write.mode(mode).format("parquet").saveAsTable(f"{database}.fact_orders")
 
 
+def _move(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder a new name, or raise an error.
+
+    Some file systems report a failed move only by its result, and some move a folder *into* an
+    existing one of the new name.  Neither may pass for success.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(old).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(new)):
+        raise FileExistsError(f"{new} exists already")
+    if not files.rename(path(old), path(new)):
+        raise OSError(f"could not move {old} to {new}")
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+@contextmanager
+def published_new(spark: SparkSession, target: str) -> Iterator[str]:
+    """A folder to write tables into, which becomes ``target`` once all are written.
+
+    A stop before that leaves no ``target``.  If another run has published one meanwhile, this one fails.
+    """
+    target = target.rstrip("/")
+    staged = f"{target}.loading-{uuid.uuid4().hex[:12]}"
+    yield staged
+    _move(spark, staged, target)
+
+
 @contextmanager
 def published_together(spark: SparkSession, target: str) -> Iterator[str]:
     """A folder to write tables into, which takes the place of ``target`` once all are written.
 
     A stop before that leaves ``target`` as it was.  An earlier store there is
-    kept beside it under another name.
+    kept beside it under another name; if the new one can't take its place, it comes back.
     """
     target, run = target.rstrip("/"), uuid.uuid4().hex[:12]
-    staged = f"{target}.loading-{run}"
+    staged, replaced = f"{target}.loading-{run}", f"{target}.replaced-{run}"
     yield staged
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(target)):
-        files.rename(path(target), path(f"{target}.replaced-{run}"))
-    if not files.rename(path(staged), path(target)):
-        raise OSError(f"could not publish {staged} as {target}")
+    earlier = _exists(spark, target)
+    if earlier:
+        _move(spark, target, replaced)
+    try:
+        _move(spark, staged, target)
+    except Exception:
+        if earlier:
+            _move(spark, replaced, target)
+        raise
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
