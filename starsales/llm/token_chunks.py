@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 
@@ -23,6 +25,8 @@ REMEMBERED_CHUNKS = 1_000_000
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                       r"|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+#: Characters beyond which a chunk goes to the slower library, which takes white space of any length.
+LONG_CHUNK = 100_000
 
 #: The token ids of some strings, one string after the other, and the number for each.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -131,10 +135,19 @@ def _sentence_pieces(path: str) -> ChunkEncoder:
     return ChunkEncoder(lambda texts: _joined(model.encode(texts, num_threads=1)), adds_space=True)
 
 
+@cache
+def _json_model(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 def _byte_ranks(path: str) -> ChunkEncoder:
     """A byte-level vocabulary stored as lines of a token in base64 and its id.
 
-    The end-of-text string takes the id after the last one, also where a text itself holds it.
+    The end-of-text string takes the id after the last one, also where a text itself holds it.  The fast
+    library fails on white space of about a million characters, so very long chunks are encoded with the same
+    vocabulary's ``.json`` file, which must lie beside the rank file.
     """
     import tiktoken
 
@@ -146,14 +159,20 @@ def _byte_ranks(path: str) -> ChunkEncoder:
     for token, rank in ranks.items():
         token_bytes[rank] = len(token)
 
+    def encode_apart(text: str) -> list[int]:
+        if len(text) <= LONG_CHUNK:
+            return model.encode(text, allowed_special="all")
+        return _json_model(str(Path(path).with_suffix(".json"))).encode(text, add_special_tokens=False).ids
+
     def encode(texts: list[str]) -> Encoded:
         """Chunks from a space to a visible character go through the model as one string."""
-        plain = np.array([t[0] == " " and not t[-1].isspace() and END_OF_TEXT not in t for t in texts])
+        plain = np.array([t[0] == " " and not t[-1].isspace() and END_OF_TEXT not in t and len(t) <= LONG_CHUNK
+                          for t in texts])
         together = [t for t, p in zip(texts, plain.tolist()) if p]
         ids = np.array(model.encode_ordinary("".join(together)), np.uint32)
         ends = np.cumsum([len(t.encode("utf-8")) for t in together])
         until = np.searchsorted(np.cumsum(token_bytes[ids]), ends, side="right")
-        rest, rest_lengths = _joined([model.encode(t, allowed_special="all")
+        rest, rest_lengths = _joined([encode_apart(t)
                                       for t, p in zip(texts, plain.tolist()) if not p])
         lengths = np.zeros(len(texts), np.int64)
         lengths[plain], lengths[~plain] = np.diff(until, prepend=0), rest_lengths

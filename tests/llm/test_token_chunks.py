@@ -37,3 +37,11 @@ def test_chunks_give_the_tokens_of_whole_texts(name):
     ids, counts = encoder_for(f"{FOLDER}/{name}").tokens(texts_of(pa.array(texts)))
     found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
     assert found == whole_texts(name, [t or "" for t in texts])
+
+
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize("character", [" ", "\n", "x"])
+def test_one_character_repeated_five_million_times(name, character):
+    text = f"before {character * 5_000_000}after it"
+    ids, _ = encoder_for(f"{FOLDER}/{name}").tokens(texts_of(pa.array([text, "another"])))
+    assert ids.tolist() == sum(whole_texts(name, [text, "another"]), [])
