@@ -214,7 +214,7 @@ def training_sample(docs: DataFrame, usable: DataFrame, sample_bytes: int = SAMP
                 left -= size
     # The choice has a fixed size, so it goes to the texts and not the texts to it.
     ids = docs.sparkSession.createDataFrame(list(chosen), sized.select("doc_id", "toxic").schema)
-    return docs.join(F.broadcast(ids), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic")
 
 
 def document_toxicity_job(spark: SparkSession, source: str) -> DataFrame:

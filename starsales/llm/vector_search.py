@@ -24,7 +24,7 @@ FOUND = "query_id long, vec_id long, score long"
 def matrix_of(column: pa.ListArray) -> np.ndarray:
     """One row of integers per vector, shorter ones filled up with zeros."""
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(lengths), lengths.max(initial=0)), np.float64)
+    out = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
@@ -41,7 +41,7 @@ def search_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     blocks = [slice(a, a + STRIDE) for a in range(0, len(ids), STRIDE)]
     postings = [(np.ascontiguousarray(vectors[b].T), vectors[b].max(0), vectors[b].min(0)) for b in blocks]
     for query, own in zip(queries, query_ids):
-        scores, found, least = np.zeros(0), np.zeros(0, np.int64), -np.inf
+        scores, found, least = np.zeros(0, vectors.dtype), np.zeros(0, np.int64), -np.inf
         for block, (components, most, fewest) in zip(blocks, postings):
             bounds = np.maximum(np.maximum(query * most, query * fewest), 0)
             order = np.argsort(bounds)
@@ -70,6 +70,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``.  Components become ``floor(256 * x)``.  Rows whose
     vector is null or holds a null or non-finite component take no part; a shorter vector counts as
     filled up with zeros; ties go to the smaller id.  A row is no candidate for queries of its id.
+    Scores are exact and must fit 64 bits.
 
     Queries meet the candidates in blocks: every pair of a query block and a shard is one task, and
     the shards' best rows are merged.  Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -91,6 +92,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         ask, rows = (matrix_of(v.chunk(0) if isinstance(v, pa.ChunkedArray) else v) for v in (ask, rows))
         width = max(ask.shape[1], rows.shape[1])
         ask, rows = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (ask, rows))
+        # Floating point is faster, and exact as long as no score can pass 53 bits.
+        most = width * np.prod([max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in (ask, rows)], dtype=object)
+        ask, rows = (m.astype(np.float64 if most < 2**53 else np.int64) for m in (ask, rows))
         found = list(search_shard(ask, queries.column("vec_id").to_numpy(), rows,
                                   candidates.column("vec_id").to_numpy(), k)) if len(rows) else []
         return pa.table({

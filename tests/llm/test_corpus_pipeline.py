@@ -8,7 +8,7 @@ from collections import defaultdict
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import documents, made_up_texts
+from tests.llm.corpus import SCHEMA, documents, made_up_texts
 
 
 def test_stages_in_turn(spark, scratch):
@@ -40,3 +40,18 @@ def test_packed_documents_keep_their_token_ids(spark, scratch):
     for doc in docs.collect():
         ids = [i for _, piece in sorted(found[doc.doc_id].items()) for i in piece]
         assert ids == model.encode(doc.text or "", add_special_tokens=False).ids + [0]
+
+
+def test_sequences_follow_the_order_of_the_documents(spark, scratch):
+    """Documents in the order of their ids, over several files, some of them taken twice."""
+    texts = made_up_texts(1500)
+    rows = [(i, text, "en", "s", len(text or "")) for i, text in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, SCHEMA).repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{scratch}/texts")
+    found = corpus_pipeline.packing_stage(spark, spark.read.parquet(f"{scratch}/texts"), scratch).toPandas()
+    assert not found.duplicated(["doc_id", "position", "start"]).any()
+    assert found.position.nunique() == len(rows) and found.sort_values("position").doc_id.is_monotonic_increasing
+    assert found.position.corr(found.sequence_id) > 0.9
+    assert found.length.sum() > 0.99 * 1024 * (found.sequence_id.max() + 1)
+    filled = found.groupby("sequence_id").length.sum()
+    assert len(filled) == found.sequence_id.max() + 1 and filled.max() <= 1024

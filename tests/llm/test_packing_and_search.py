@@ -81,3 +81,11 @@ def test_nearest_vectors_equal_a_full_comparison(spark):
         order = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:5]
         wanted += [(int(query), rank, int(ids[i]), int(scores[i])) for rank, i in enumerate(order, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
+def test_scores_beyond_53_bits_are_exact(spark):
+    made = [[1_000_000.0 + i / 256, 3.0 * i] for i in range(9)]
+    found = nearest(spark.createDataFrame(list(enumerate(made)), "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 3)
+    whole = [[int(256 * c) for c in v] for v in made]
+    wanted = sorted(((sum(a * b for a, b in zip(whole[0], v)), -i) for i, v in enumerate(whole) if i), reverse=True)[:3]
+    assert [(r["score"], -r["vec_id"]) for r in found.orderBy("rank").collect()] == wanted and wanted[0][0] > 2**53

@@ -64,3 +64,10 @@ def test_long_documents_are_learnt_from_too(spark):
     # Two texts of 20 kB fit for each kind; the text of 100 kB doesn't, and takes no place.
     assert sorted((len(r.text), r.toxic) for r in training_sample(docs, labels, 50_000).collect()) == [
         (20_000, 0), (20_000, 0), (20_000, 1), (20_000, 1)]
+
+
+def test_documents_may_have_columns_of_the_labels(spark):
+    docs = spark.range(4).selectExpr("id as doc_id", "'word' as text", "'x' as toxic", "1 as score", "2 as size")
+    labels = spark.range(4).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    assert sorted(r.toxic for r in training_sample(docs, labels).collect()) == [0, 0, 1, 1]
+    assert score_documents(docs, None).count() == 4
