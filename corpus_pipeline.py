@@ -6,15 +6,15 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsales.llm.line_index import deduplicate_lines
 from starsales.llm.mixing import mix, word_count
 from starsales.llm.near_duplicates import near_duplicates
-from starsales.llm.packing import pack_documents
+from starsales.llm.packing import pack_in_order
 from starsales.llm.quality_rules import CURRENT_POLICY, fails, rule_ledger
-from starsales.llm.tables import read_table
+from starsales.llm.tables import read_table, saved
 from starsales.session import scratch_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -50,9 +50,26 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
             .orderBy("moment").select("document.*"))
 
 
+def _in_stored_order(docs: DataFrame) -> DataFrame:
+    """Add ``position``, each row's number in the stored table.
+
+    Files carry the number of their part, and rows have their number within a file.  So only the files are
+    counted in order, not the rows.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = saved(rows.groupBy("file").count())
+    before = Window.orderBy(F.length("file"), "file")
+    starts = files.select("file", (F.sum("count").over(before) - F.col("count")).alias("start"))
+    return rows.join(starts, "file").select("doc_id", "text", (F.col("start") + F.col("row")).alias("position"))
+
+
 def packing_stage(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The training sequences: each piece of each document's tokens, with its ids and its place."""
-    return pack_documents(docs, with_ids=True)
+    """The training sequences, in the order of the training that ``docs``, a stored table, has.
+
+    A row is a piece of a document's tokens with its ids and its place.  A document that the mix takes more
+    than once has its pieces at each ``position``.
+    """
+    return pack_in_order(_in_stored_order(docs), "position")
 
 
 STAGES = [
