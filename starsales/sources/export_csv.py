@@ -16,7 +16,9 @@ same header are read together, and the groups are put together by name.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +32,12 @@ from starsales.schema import EXPORT_HEADERS
 DELIVERY_HEADERS = {"Source File": "source_file", "Line No": "line_no",
                     "Exported At": "exported_at"}
 
+#: Files whose headers are looked at at the same time.
+LOOKS_AT_ONCE = 32
+
 _BOM = "\ufeff"
+# Characters of a file name that a path pattern would take for more than themselves.
+_GLOB = re.compile(r"[\[\]{}*?\\]")
 
 
 def _header_of(spark: SparkSession, file: str) -> tuple[str, ...]:
@@ -51,11 +58,14 @@ def _layouts(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...]
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
              .select("path").collect())
     found = defaultdict(list)
-    for (file,) in sorted(files):
-        header = _header_of(spark, file)
+    files = sorted(file for (file,) in files)
+    # Each look waits for the storage, not for the processor.
+    with ThreadPoolExecutor(LOOKS_AT_ONCE) as looks:
+        headers = list(looks.map(lambda file: _header_of(spark, file), files))
+    for file, header in zip(files, headers):
         if missing := [name for name in EXPORT_HEADERS if name not in header]:
             raise ValueError(f"export file {file} lacks the headers {missing}")
-        found[header].append(file)
+        found[header].append(_GLOB.sub(r"\\\g<0>", file))
     return found
 
 

@@ -50,6 +50,12 @@ def test_csv_reader_maps_each_file_by_its_header(spark, scratch):
                        ("b.csv", 2, "4"), ("b.csv", 3, "5"), ("b.csv", 4, "6")]
 
 
+def test_csv_reader_takes_names_that_look_like_patterns(spark, scratch):
+    for name, line in zip(("a[1].csv", "b*.csv", "c{x}?.csv", "d e%20.csv"), SIX_LINES):
+        write_csv(os.path.join(scratch, name), HEADERS, [line])
+    assert sorted(map(tuple, read_sales_csv(spark, scratch).collect())) == sorted(map(tuple, SIX_LINES[:4]))
+
+
 def test_csv_reader_rejects_missing_headers(spark, scratch):
     write_csv(os.path.join(scratch, "a.csv"), HEADERS[:-1], [])
     with pytest.raises(ValueError):
