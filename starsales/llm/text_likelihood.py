@@ -34,7 +34,7 @@ PARTS = 2
 #: Bytes of text that a training task takes at least.
 TASK_BYTES = 64 << 20
 #: Bytes of text whose words a task counts before it passes them on.
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 4 << 20
 #: The code of the token that ends every text.  As a word it is the empty string, which no text holds.
 END = 0x2E
 
