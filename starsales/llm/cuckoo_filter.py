@@ -79,9 +79,14 @@ class CuckooFilter:
 
     def remove(self, codes: np.ndarray) -> None:
         """Take out codes that were added, one fingerprint for each."""
-        for bucket, print_ in zip(*self._home(codes)):
-            for at in (bucket, int(self._other(np.array([bucket]), np.array([print_]))[0])):
-                held = np.flatnonzero(self.table[at] == print_)
-                if len(held):
-                    self.table[at, held[0]] = 0
-                    break
+        bucket, print_ = self._home(codes)
+        for _ in range(2):  # first where the codes belong, then what is left in the other buckets
+            order = np.lexsort((print_, bucket))
+            bucket, print_ = bucket[order], print_[order]
+            place = bucket << 16 | print_
+            rank = np.arange(len(place)) - np.searchsorted(place, place)
+            held = self.table[bucket] == print_[:, None]
+            found = rank < held.sum(1)
+            slot = np.argsort(~held[found], axis=1, kind="stable")[np.arange(found.sum()), rank[found]]
+            self.table[bucket[found], slot] = 0
+            bucket, print_ = self._other(bucket[~found], print_[~found]), print_[~found]

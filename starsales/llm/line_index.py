@@ -1,10 +1,10 @@
 """Removal of lines that several documents share, kept up as documents come and go.
 
 The index counts, for every line, the documents that hold it and the smallest id among them.  Lines
-are dealt to shards by their key.  Each insertion leaves a cuckoo filter of its lines in every shard:
-a line that no filter holds is new for sure and is only written; the exact table is read for the
-others alone.  Deleting documents restores the counts and takes lines that are gone out of the
-filters, so their next document keeps them.
+are dealt to shards by their key, more of them as the index grows.  Each insertion leaves a cuckoo
+filter of its lines in every shard: a line that no filter holds is new for sure and is only written;
+the exact table is read for the others alone.  Deleting documents restores the counts and takes lines
+that are gone out of the filters, so their next document keeps them.
 
 A table is a list of versions, one folder for each change.  The newest row of a line counts.  A
 change that stops half-way leaves no trace, because its version is never handed out.
@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsales.llm.cuckoo_filter import CuckooFilter
@@ -27,12 +27,14 @@ from starsales.session import scratch_dir
 
 #: Code points that a line's key needs; shorter lines stay, wherever they repeat.
 KEY_LENGTH = 10
+#: Lines of one insertion that a shard takes, about; a task holds one shard's lines and filters.
+SHARD_LINES = 1 << 20
 
 KEY = ["key_a", "key_b"]
 TABLES = {
     "holders": "key_a long, key_b long, doc_id long",
     "counts": "key_a long, key_b long, n_docs long, first_doc long",
-    "filters": "shard int, layer int, filter binary",
+    "filters": "layer int, shards int, shard int, filter binary",
     "deleted": "doc_id long",
 }
 
@@ -101,11 +103,11 @@ class LineIndex:
     """The lines of a growing and shrinking set of documents, stored under ``path``.
 
     ``version`` is the last finished change, 0 for a new index; keep it to open the index again.
-    ``shards`` must stay the same; each holds its lines of one insertion in a task's memory.
+    An insertion has as many shards as its lines need at ``shard_lines`` each, and no fewer than those before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int, version: int = 0):
-        self.spark, self.path, self.shards, self.version = spark, path.rstrip("/"), shards, version
+    def __init__(self, spark: SparkSession, path: str, version: int = 0, shard_lines: int = SHARD_LINES):
+        self.spark, self.path, self.version, self.shard_lines = spark, path.rstrip("/"), version, shard_lines
 
     def _part(self, name: str, version: int) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}/{version}")
@@ -141,10 +143,18 @@ class LineIndex:
             *KEY, "row.*")
 
     def _filters(self) -> DataFrame:
-        return self._log("filters").groupBy("shard", "layer").agg(F.max_by("filter", "version").alias("filter"))
+        """The newest filter of every shard of every insertion, or ``layer``."""
+        return self._log("filters").groupBy("layer", "shards", "shard").agg(F.max_by("filter", "version").alias("filter"))
 
-    def _shard(self) -> Column:
-        return F.pmod("key_a", F.lit(self.shards)).cast("int").alias("shard")
+    def _shards_for(self, lines: int) -> int:
+        """Shards for a coming insertion: a power of two, so that each lies within one shard of any earlier one."""
+        before = self._log("filters").agg(F.max("shards")).first()[0] or 1
+        least = max(before, int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-lines // self.shard_lines))
+        return 1 << (least - 1).bit_length()
+
+    @staticmethod
+    def _shard(shards: Column) -> Column:
+        return F.pmod("key_a", shards).cast("int").alias("shard")
 
     def insert(self, docs: DataFrame) -> None:
         """Add documents (``doc_id``, ``text``) that the index doesn't hold.
@@ -155,6 +165,10 @@ class LineIndex:
         held = self._write("holders", docs.where("doc_id is not null")
                            .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                            .mapInArrow(_held_lines, TABLES["holders"]).distinct())
+        shards = self._shards_for(held.count())
+        # A shard of an earlier insertion covers several of these, and its filter goes to each.
+        earlier = self._filters().select(
+            F.explode(F.sequence("shard", F.lit(shards - 1), "shards")).alias("shard"), "filter")
         arrived = held.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
 
         def screen(lines: pa.Table, filters: pa.Table) -> pa.Table:
@@ -172,8 +186,8 @@ class LineIndex:
                      "filter": pa.array([CuckooFilter.of(codes).stored()], pa.binary())}
             return pa.concat_tables([marked, pa.table(made, marked.schema)])
 
-        marked = saved(arrived.select(self._shard(), *arrived.columns).groupBy("shard")
-                       .cogroup(self._filters().groupBy("shard"))
+        marked = saved(arrived.select(self._shard(F.lit(shards)), *arrived.columns).groupBy("shard")
+                       .cogroup(earlier.groupBy("shard"))
                        .applyInArrow(screen, f"shard int, {TABLES['counts']}, met boolean, filter binary"))
         lines = marked.where("filter is null").select(*KEY, "n_docs", "first_doc", "met")
         met = lines.where("met").drop("met")
@@ -181,7 +195,8 @@ class LineIndex:
         merged = met.union(known).groupBy(*KEY).agg(
             F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
         self._write("counts", lines.where("not met").drop("met").union(merged))
-        self._write("filters", marked.where("filter is not null").select("shard", F.lit(layer).alias("layer"), "filter"))
+        self._write("filters", marked.where("filter is not null").select(
+            F.lit(layer).alias("layer"), F.lit(shards).alias("shards"), "shard", "filter"))
         self._write("deleted", self._none("deleted"))
         self.version += 1
 
@@ -193,7 +208,11 @@ class LineIndex:
         left = (holders.join(gone, "doc_id", "left_anti").join(touched, KEY, "left_semi").groupBy(*KEY)
                 .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc")))
         counts = touched.join(left, KEY, "left").select(*KEY, F.coalesce("n_docs", F.lit(0)).alias("n_docs"), "first_doc")
-        lost = counts.where("n_docs = 0").join(self._log("counts").select(*KEY, F.col("version").alias("layer")), KEY)
+        # Filters hold a line once for each insertion since it was last gone.
+        last_gone = F.max(F.when(F.col("n_docs") == 0, F.col("version"))).over(Window.partitionBy(*KEY))
+        lost = (self._log("counts").join(counts.where("n_docs = 0").select(*KEY), KEY, "left_semi")
+                .withColumn("last_gone", F.coalesce(last_gone, F.lit(0))).where("version > last_gone")
+                .join(self._filters().select(F.col("layer").alias("version"), "shards").distinct(), "version"))
 
         def take_out(lines: pa.Table, filters: pa.Table) -> pa.Table:
             if not (lines.num_rows and filters.num_rows):
@@ -202,8 +221,8 @@ class LineIndex:
             held.remove(lines.column("key_a").to_numpy().view(np.uint64))
             return filters.set_column(filters.schema.get_field_index("filter"), "filter", pa.array([held.stored()], pa.binary()))
 
-        filters = (lost.select(self._shard(), "layer", "key_a").groupBy("shard", "layer")
-                   .cogroup(self._filters().groupBy("shard", "layer")).applyInArrow(take_out, TABLES["filters"]))
+        filters = (lost.select(F.col("version").alias("layer"), self._shard(F.col("shards")), "key_a").groupBy("layer", "shard")
+                   .cogroup(self._filters().groupBy("layer", "shard")).applyInArrow(take_out, TABLES["filters"]))
         for name, rows in (("counts", counts), ("filters", filters), ("deleted", gone),
                            ("holders", self._none("holders"))):
             self._write(name, rows)
@@ -231,7 +250,7 @@ def deduplicate_lines(docs: DataFrame, *keep: str, insertions: int = 2) -> DataF
     Every document goes in by one of the insertions.  Returns what ``LineIndex.deduplicate`` does.
     """
     spark = docs.sparkSession
-    index = LineIndex(spark, scratch_dir(spark, "line-index"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    index = LineIndex(spark, scratch_dir(spark, "line-index"))
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(insertions))
     for number in range(insertions):
         index.insert(docs.where(turn == number))

@@ -54,18 +54,36 @@ def test_shared_lines_stay_in_the_first_document(spark):
 
 def test_deleting_documents_restores_the_lines_of_others(spark, scratch):
     texts = made_up_texts(60)
-    index = LineIndex(spark, f"{scratch}/index", shards=3)
+    index = LineIndex(spark, f"{scratch}/index")
     index.insert(table(spark, {i: t for i, t in texts.items() if i % 2}))
     index.insert(table(spark, {i: t for i, t in texts.items() if not i % 2}))
     index.delete(table(spark, {i: "" for i in range(0, 30)}))
     left = {i: t for i, t in texts.items() if i >= 30}
     assert found(index.deduplicate(table(spark, left))) == expected(left)
     # Opened again from its folder, the index takes the documents back.
-    index = LineIndex(spark, f"{scratch}/index", shards=3, version=index.version)
+    index = LineIndex(spark, f"{scratch}/index", version=index.version)
     index.insert(table(spark, {i: t for i, t in texts.items() if i < 30}))
     assert found(index.deduplicate(table(spark, texts))) == expected(texts)
 
 
+def test_the_index_gets_more_shards_as_it_grows(spark, scratch):
+    texts = made_up_texts(300)
+    index = LineIndex(spark, f"{scratch}/growing", shard_lines=5)
+    parts = [range(0, 20), range(20, 260), range(260, 304)]
+    for part in parts:
+        index.insert(table(spark, {i: texts[i] for i in part}))
+    assert found(index.deduplicate(table(spark, texts))) == expected(texts)
+    shards = [max(r.shards for r in spark.read.parquet(f"{scratch}/growing/filters/{i}").collect()) for i in (1, 2, 3)]
+    assert shards[0] < shards[1] == shards[2]
+    # Taken out twice with a return in between, documents leave the others' lines as they are.
+    for _ in range(2):
+        index.delete(table(spark, {i: "" for i in parts[0]}))
+        left = {i: text for i, text in texts.items() if i not in parts[0]}
+        assert found(index.deduplicate(table(spark, left))) == expected(left)
+        index.insert(table(spark, {i: texts[i] for i in parts[0]}))
+    assert found(index.deduplicate(table(spark, texts))) == expected(texts)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert deduplicate_lines(table(spark, {})).count() == 0
 
@@ -80,3 +98,12 @@ def test_filter_holds_what_was_added_until_it_is_removed(count):
     held.remove(codes[:count // 2])
     assert held.holds(codes[count // 2:count]).all()
     assert held.holds(codes[:count // 2]).mean() < 0.01 if count > 1 else True
+
+
+def test_removing_one_of_several_equal_codes_keeps_the_others():
+    codes = np.repeat(np.arange(1, 200, dtype=np.uint64), 3)
+    held = CuckooFilter.of(codes)
+    held.remove(codes[::3])
+    assert held.holds(codes).all() and np.count_nonzero(held.table) == 2 * 199
+    held.remove(np.concatenate([codes[::3], codes[::3]]))
+    assert not held.table.any()
