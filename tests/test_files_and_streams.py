@@ -158,6 +158,20 @@ def test_stream_trend_and_alerts(spark, scratch):
     assert keys == [("d1.csv", 2), ("d1.csv", 3), ("d1.csv", 4), ("d2.csv", 2), ("d3.csv", 2)]
 
 
+def test_a_running_stream_is_stopped_by_its_handle(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "a")
+    os.makedirs(landing)
+    running = export_stream.start_loss_alerts(spark, landing, target)
+    try:
+        for delivery, raised in zip(deliveries(), (3, 4, 5)):
+            landing_file(landing, *delivery)
+            running.processAllAvailable()
+            assert export_stream.alerts_raised(spark, target).count() == raised
+    finally:
+        running.stop()
+    assert not running.isActive
+
+
 def test_stream_trend_moves_restated_rows_and_replays(spark, scratch):
     from starsales.operators.modelling import conform_sales_export
     from starsales.operators.quality import has_violation
