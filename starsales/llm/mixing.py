@@ -20,8 +20,10 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SCHEDULES = ((3.0, 1.0), (1.0, 1.0), (1.0, 3.0))
 #: A source is used this many times at most.
 MOST_EPOCHS = 3
-#: Documents of a source are ordered in this many groups, so that no task orders a whole source.
+#: Documents of a source are ordered in groups, so that no task orders a whole source: at least this many,
 ORDERING_GROUPS = 1024
+#: and enough for about this many rows in each.
+GROUP_ROWS = 1_000_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -68,10 +70,11 @@ def mix(rows: DataFrame) -> DataFrame:
     ``moments`` has one entry for each time the mix takes the row, in order, and ``taken`` the words
     of all of them.  A row without words is taken as often as its neighbours; if its whole source
     has none, never.  Sources may be null.  Repeated rows are rows of their own.  ``rows`` is read
-    three times; other columns pass through.
+    three times and counted; other columns pass through.
     """
+    order_groups = max(ORDERING_GROUPS, rows.count() // GROUP_ROWS)
     spread = F.xxhash64("doc_id", F.lit(17))
-    grouped = rows.withColumn("order_group", F.pmod(spread, F.lit(ORDERING_GROUPS)))
+    grouped = rows.withColumn("order_group", F.pmod(spread, F.lit(order_groups)))
     before = Window.partitionBy("source").orderBy("order_group")
     groups = (grouped.groupBy("source", "order_group").agg(F.sum("size").alias("group_size"))
               .withColumn("group_start", F.sum("group_size").over(before) - F.col("group_size"))
@@ -94,5 +97,6 @@ def mix(rows: DataFrame) -> DataFrame:
 def source_mix_job(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document the mix takes and when, in the order of the training."""
     sizes = saved(read_table(spark, source, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    return (mix(sizes).orderBy(F.get("moments", F.lit(0)).asc_nulls_last())
+    # Rows that the mix never takes have no moment; their hash keeps them from ending up in one task.
+    return (mix(sizes).orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), F.xxhash64("doc_id"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "moments"))

@@ -42,10 +42,17 @@ INDEX = ".index"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def _files(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder named by a URI or a plain path."""
+def arrow_uri(path: str) -> str:
+    """A folder's name as Arrow's file systems take it: Spark writes ``s3a://`` for S3 and ``file:/`` for local ones."""
     scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"file://{rest.removeprefix('//')}" if scheme == "file" else path)
+    if scheme == "file":
+        return f"file://{rest.removeprefix('//')}"
+    return f"s3:{rest}" if scheme in ("s3a", "s3n") else path
+
+
+def _files(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder named by a URI or a plain path, with credentials from the environment."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def digest_of(payload: bytes) -> str:

@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import os
 
-from starsales.llm.web_archives import archive_pages, read_archives
+from starsales.llm.web_archives import archive_pages, arrow_uri, read_archives
 
 # Made-up pages: copies, odd addresses, empty and missing payloads, header-like and long texts.
 PAGES = [
@@ -42,6 +42,11 @@ def test_an_archive_of_several_batches(spark, scratch):
     assert archives.count() == 1 and sorted(r.page_id for r in found) == list(range(20))
 
 
+def test_folders_named_as_spark_does():
+    assert [arrow_uri(path) for path in ("s3a://bucket/a:b/c", "file:/tmp/a", "file:///tmp/a", "/tmp/a", "hdfs://host:8020/a")] == [
+        "s3://bucket/a:b/c", "file:///tmp/a", "file:///tmp/a", "/tmp/a", "hdfs://host:8020/a"]
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     archives = archive_pages(pages, f"{scratch}/none")
