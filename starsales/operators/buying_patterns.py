@@ -1,13 +1,14 @@
-"""What customers buy together, and for how long they keep buying."""
+"""What customers buy together and next, and for how long they keep buying."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsales.functions.joins import computed_once
 from starsales.functions.measures import month_start, rounded_ratio
 from starsales.schema import TOTAL
-from starsales.sources.star import read_fact
+from starsales.sources.star import read_fact, read_products
 
 
 def products_bought_together(fact: DataFrame) -> DataFrame:
@@ -53,9 +54,47 @@ def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
             .orderBy("cohort_month", "months_since"))
 
 
+def next_product_sequences(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """What kind of product customers buy on their next day of buying after each product, and how soon.
+
+    One row per product and sub-category that followed it: in how many of the ``purchase_count`` days on
+    which a customer bought the product and came back later (``followed_count``, ``followed_pct``), how much
+    oftener than after any purchase (``lift``), and after how many days (``median_days``).  A product counts
+    once per customer and day.  Lines without a customer, date or stored product are ignored.
+
+    Days meet the next day's sub-categories, of which there are few, rather than its products.  So an account
+    that buys thousands of products a day adds no more than a few rows for each of them.
+    """
+    bought = computed_once(fact.where("customer_id is not null and order_date is not null")
+                           .select("customer_id", "order_date", "product_id").distinct()
+                           .join(products.select("product_id", "sub_category"), "product_id"))
+    days = bought.groupBy("customer_id", "order_date").agg(F.collect_set("sub_category").alias("kinds"))
+    in_turn = Window.partitionBy("customer_id").orderBy("order_date")
+    returns = computed_once(days.select(
+        "customer_id", "order_date", F.lead("kinds").over(in_turn).alias("next_kinds"),
+        F.date_diff(F.lead("order_date").over(in_turn), "order_date").alias("days")).where("days is not null"))
+    every = returns.agg(F.count("*").cast("double").alias("n")).scalar()
+    usual = (returns.select(F.explode("next_kinds").alias("next_sub_category"))
+             .groupBy("next_sub_category").agg(F.count("*").alias("usual_count")))
+    followed = bought.join(returns, ["customer_id", "order_date"])
+    purchases = followed.groupBy("product_id").agg(F.count("*").alias("purchase_count"))
+    return (followed.select("product_id", F.explode("next_kinds").alias("next_sub_category"), "days")
+            .groupBy("product_id", "next_sub_category")
+            .agg(F.count("*").alias("followed_count"), F.median("days").alias("median_days"))
+            .join(purchases, "product_id").join(usual, "next_sub_category")
+            .select("product_id", "next_sub_category", "purchase_count", "followed_count",
+                    rounded_ratio(F.col("followed_count"), F.col("purchase_count"), 2, factor=100).alias("followed_pct"),
+                    (F.col("followed_count") * every / (F.col("purchase_count") * F.col("usual_count"))).alias("lift"),
+                    "median_days"))
+
+
 def products_bought_together_job(spark: SparkSession, source: str) -> DataFrame:
     return products_bought_together(read_fact(spark, source))
 
 
 def customer_retention_cohorts_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_retention_cohorts(read_fact(spark, source))
+
+
+def next_product_sequences_job(spark: SparkSession, source: str) -> DataFrame:
+    return next_product_sequences(read_fact(spark, source), read_products(spark, source))
