@@ -287,3 +287,25 @@ def test_a_stopped_trend_batch_leaves_no_trace(spark, scratch):
     os.makedirs(os.path.join(target, trend_state.CURRENT, "batch_id=1", "order_month=2020-01-01"))
     assert sorted(map(tuple, trend_state.latest_trend(spark, target).collect())) == before
     assert trend_state._current_lines(spark, target, 2).count() == 6
+
+
+def stored_files(folder):
+    return [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def many_small_files(folder, days=6, lines=40):
+    """Made-up deliveries of lines that lose money, from eight months each."""
+    os.makedirs(folder)
+    for day in range(days):
+        rows = [[str(100 * day + n), f"O{day}-{n}", f"{n % 8 + 1}/5/2020", "12/9/2020", *SIX_LINES[0][4:17],
+                 "10", "1", "0", "-2"] for n in range(lines)]
+        landing_file(folder, f"m{day}.csv", rows, dt.datetime(2022, 1, 3 + day, 6))
+
+
+def test_the_streamed_trend_stores_a_month_in_one_file_while_it_is_small(spark, scratch):
+    from starsales.streaming import trend_state
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "trend")
+    many_small_files(landing)
+    trend = export_stream.stream_monthly_trend(spark, landing, target)
+    assert [r.order_count for r in trend.collect()] == [30] * 8
+    assert len(stored_files(os.path.join(target, trend_state.CURRENT))) == 8
