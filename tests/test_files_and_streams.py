@@ -309,3 +309,10 @@ def test_the_streamed_trend_stores_a_month_in_one_file_while_it_is_small(spark,
     trend = export_stream.stream_monthly_trend(spark, landing, target)
     assert [r.order_count for r in trend.collect()] == [30] * 8
     assert len(stored_files(os.path.join(target, trend_state.CURRENT))) == 8
+
+
+def test_alerts_are_stored_in_one_file_for_each_delivery(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "alerts")
+    many_small_files(landing)
+    assert export_stream.stream_loss_alerts(spark, landing, target).count() == 240
+    assert len(stored_files(os.path.join(target, export_stream.ALERTS))) == 6
