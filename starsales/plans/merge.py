@@ -46,10 +46,14 @@ def qualifying_rows(raw: DataFrame) -> DataFrame:
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per row id: its latest delivery, as the eleven fact columns."""
+    """One row per row id: its latest delivery, as the eleven fact columns.
+
+    Few lines are restated, so the rows are dealt out by row id before they are compared: comparing
+    them in each input file first would sort whole files and drop next to nothing.
+    """
     latest = F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS]),
                       F.struct(*[F.col(c) for c in DELIVERY_ORDER]))
-    return rows.groupBy("row_id").agg(latest.alias("_v")).select("_v.*")
+    return rows.repartition("row_id").groupBy("row_id").agg(latest.alias("_v")).select("_v.*")
 
 
 def merge_fact(fact: DataFrame, latest: DataFrame) -> DataFrame:

@@ -316,3 +316,15 @@ def test_alerts_are_stored_in_one_file_for_each_delivery(spark, scratch):
     many_small_files(landing)
     assert export_stream.stream_loss_alerts(spark, landing, target).count() == 240
     assert len(stored_files(os.path.join(target, export_stream.ALERTS))) == 6
+
+
+def test_a_batch_is_logged_without_a_shuffle_and_quarantined_once(spark, scratch, star_dir):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
+    os.makedirs(landing)
+    landing_file(landing, *deliveries()[1])
+    landing_file(landing, *deliveries()[1], copy="-again")
+    fact = export_stream.stream_export_to_fact(spark, landing, star_dir, target)
+    assert fact.where("row_id = 1").count() == 1
+    # A row per delivered copy in the log; the faulty line is set aside once.
+    assert spark.read.parquet(os.path.join(target, export_stream.CHANGES)).count() == 2
+    assert spark.read.parquet(os.path.join(target, export_stream.QUARANTINE)).count() == 1
