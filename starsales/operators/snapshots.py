@@ -28,23 +28,25 @@ def dashboard_restatements(snapshots: DataFrame) -> DataFrame:
 
     Each figure counts for its own snapshot and, as the earlier value, for the
     next one that has the report.  Grouping the two finds every difference
-    without a join of the figures.
+    without a join of the figures.  Nearly every stored row is a figure of its
+    own, so the rows are dealt out before they are added up.
     """
-    figures = (snapshots.where("report_name is not null").groupBy("snapshot_id", "report_name", "group_label")
-               .agg(F.sum("total_sales").cast(TOTAL).alias("sales"), F.sum("total_profit").cast(TOTAL).alias("profit")))
+    rows = snapshots.where("report_name is not null")
     in_time = Window.partitionBy("report_name").orderBy("snapshot_id")
-    versions = figures.select("snapshot_id", "report_name").distinct().select(
+    # One row per stored report, few beside the reports' own rows.
+    versions = rows.select("snapshot_id", "report_name").distinct().select(
         "*", F.lag("snapshot_id").over(in_time).alias("earlier"), F.lead("snapshot_id").over(in_time).alias("later"))
-    placed = figures.join(versions, ["snapshot_id", "report_name"])
-    sides = placed.select("report_name", "group_label", "sales", "profit", F.inline(F.array(
+    placed = rows.join(F.broadcast(versions), ["snapshot_id", "report_name"])
+    sides = placed.select("report_name", "group_label", "total_sales", "total_profit", F.inline(F.array(
         F.struct(F.col("snapshot_id").alias("at"), F.col("earlier").alias("previous"), F.lit(True).alias("current")),
         F.struct(F.col("later").alias("at"), F.col("snapshot_id").alias("previous"), F.lit(False).alias("current")))))
-    of = lambda column, current: F.max(F.when(F.col("current") == current, F.col(column)))
-    compared = sides.where("at is not null and previous is not null").groupBy("at", "report_name", "group_label").agg(
+    of = lambda column, current: F.sum(F.when(F.col("current") == current, F.col(column))).cast(TOTAL)
+    figure = ["at", "report_name", "group_label"]
+    compared = sides.where("at is not null and previous is not null").repartition(*figure).groupBy(*figure).agg(
         F.max("previous").alias("previous_snapshot_id"), F.bool_or("current").alias("has_current"),
         F.bool_or(~F.col("current")).alias("has_previous"),
-        of("sales", False).alias("previous_sales"), of("sales", True).alias("current_sales"),
-        of("profit", False).alias("previous_profit"), of("profit", True).alias("current_profit"))
+        of("total_sales", False).alias("previous_sales"), of("total_sales", True).alias("current_sales"),
+        of("total_profit", False).alias("previous_profit"), of("total_profit", True).alias("current_profit"))
     same = (F.col("previous_sales").eqNullSafe(F.col("current_sales"))
             & F.col("previous_profit").eqNullSafe(F.col("current_profit")))
     change = (F.when(~F.col("has_previous"), "added").when(~F.col("has_current"), "removed").when(~same, "changed"))
