@@ -28,10 +28,12 @@ def sales_star_flat(fact: DataFrame, customers: DataFrame, products: DataFrame)
     """One wide row per stored line with its customer and product attributes.
 
     No line is dropped: attributes are NULL when the id is NULL or unknown.
+    The joins build tables of the dimensions and pass the lines by, so the
+    lines of a key account, or without a customer, need not be sorted together.
     """
     return (fact.select(*FACT_COLUMNS)
-            .join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
-            .join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id", "left")
+            .join(products.select("product_id", *PRODUCT_ATTRIBUTES).hint("shuffle_hash"), "product_id", "left")
+            .join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES).hint("shuffle_hash"), "customer_id", "left")
             .select(*FACT_COLUMNS, *CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES))
 
 
