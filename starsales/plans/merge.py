@@ -18,6 +18,8 @@ stored fact is only scanned, never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from starsales.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DELIVERY_ORDER, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
     PRODUCT_COLUMNS)
 from starsales.session import checkpoint_root, output_root
-from starsales.sources.star import Star, read_export, read_star, write_table
+from starsales.sources.star import Star, read_export, read_fact, read_star, write_table
 
 
 def qualifying_rows(raw: DataFrame) -> DataFrame:
@@ -45,22 +47,22 @@ def qualifying_rows(raw: DataFrame) -> DataFrame:
             .where(F.col("row_id").isNotNull()))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per row id: its latest delivery, as the eleven fact columns.
+def latest_versions(rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """One row per row id: its latest delivery, as the eleven fact columns or those of them that are needed.
 
     Few lines are restated, so the rows are dealt out by row id before they are compared: comparing
     them in each input file first would sort whole files and drop next to nothing.
     """
-    latest = F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS]),
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]),
                       F.struct(*[F.col(c) for c in DELIVERY_ORDER]))
     return rows.repartition("row_id").groupBy("row_id").agg(latest.alias("_v")).select("_v.*")
 
 
 def merge_fact(fact: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored lines not restated, plus the latest export version of every id."""
+    """Stored lines not restated, plus the latest export version of every id, with the columns of ``latest``."""
     latest = computed_once(latest)
-    kept = fact.select(*FACT_COLUMNS).join(latest.select("row_id"), "row_id", "left_anti")
-    return kept.unionByName(latest.select(*FACT_COLUMNS))
+    kept = fact.select(*latest.columns).join(latest.select("row_id"), "row_id", "left_anti")
+    return kept.unionByName(latest)
 
 
 def new_dimension_rows(rows: DataFrame, stored: DataFrame, key: str,
@@ -124,8 +126,9 @@ def refresh_monthly_trend(spark: SparkSession, source: str, target: str,
     The merged fact is planned, not written: the trend aggregates it directly.
     """
     raw = export if export is not None else read_export(spark, source)
-    merged = upsert_star(read_star(spark, source), raw)
-    path = write_table(monthly_sales_trend(merged.fact), target, "monthly_sales_trend")
+    latest = latest_versions(qualifying_rows(raw), ["row_id", "order_id", "order_date", "sales", "profit"])
+    fact = merge_fact(read_fact(spark, source), latest)
+    path = write_table(monthly_sales_trend(fact), target, "monthly_sales_trend")
     return spark.read.parquet(path).orderBy(F.asc_nulls_last("order_month"))
 
 
