@@ -11,15 +11,16 @@ qualifying row in delivery order; stored dimension rows never change.
 Applying the same export twice gives the same star as applying it once, so a
 rerun after a stop, or a second run, changes nothing.
 
-The export is reduced to one row per row id before it meets the stored fact;
-that reduced side is broadcast when its size is measured to be small, so the
-stored fact is only scanned, never shuffled.
+The export is reduced to one row per row id before it meets the stored fact.
+Unless very many stored lines are restated, only the fact's row ids are
+shuffled to find these, and its lines are only scanned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,12 @@ from starsales.operators.reports import monthly_sales_trend
 from starsales.schema import (
     CUSTOMER_ATTRIBUTES, CUSTOMER_COLUMNS, DELIVERY_ORDER, FACT_COLUMNS, PRODUCT_ATTRIBUTES,
     PRODUCT_COLUMNS)
-from starsales.session import checkpoint_root, output_root
+from starsales.session import output_root
 from starsales.sources.star import Star, read_export, read_fact, read_star, write_table
 
+#: So many row ids take some 250 MB in each executor.
+FEW_IDS = 4_000_000
+
 
 def qualifying_rows(raw: DataFrame) -> DataFrame:
     """Conformed export rows that pass every check.
@@ -59,10 +63,16 @@ def latest_versions(rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> D
 
 
 def merge_fact(fact: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored lines not restated, plus the latest export version of every id, with the columns of ``latest``."""
+    """Stored lines not restated, plus the latest export version of every id, with the columns of ``latest``.
+
+    Most deliveries are new lines.  So the row ids alone are compared first, and if few stored lines
+    are restated, their ids go to every task and the stored lines stay where they are.
+    """
     latest = computed_once(latest)
-    kept = fact.select(*latest.columns).join(latest.select("row_id"), "row_id", "left_anti")
-    return kept.unionByName(latest)
+    restated = computed_once(fact.select("row_id").join(latest.select("row_id"), "row_id", "left_semi"))
+    if restated.count() <= FEW_IDS:
+        restated = F.broadcast(restated)
+    return fact.select(*latest.columns).join(restated, "row_id", "left_anti").unionByName(latest)
 
 
 def new_dimension_rows(rows: DataFrame, stored: DataFrame, key: str,
@@ -72,17 +82,25 @@ def new_dimension_rows(rows: DataFrame, stored: DataFrame, key: str,
     return first.join(stored.select(key), key, "left_anti")
 
 
-def upsert_star(star: Star, raw: DataFrame, checkpoint: bool = False) -> Star:
-    """The star after merging the delivered export ``raw``.
+def upsert_star(star: Star, raw: DataFrame) -> Star:
+    """The star after merging the delivered export ``raw``."""
+    return _merged(star, qualifying_rows(raw))
+
 
-    With ``checkpoint`` the qualifying export rows are computed once and
-    saved to the session's checkpoint folder, cutting their lineage: the
-    fact and both dimensions then read them instead of re-parsing the export.
+def write_upserted_star(star: Star, raw: DataFrame, target: str) -> None:
+    """Merge the delivered export ``raw`` into ``star`` and write the result under ``target``.
+
+    The fact and both dimensions read the qualifying rows; these are kept on the executors' disks,
+    compressed by column, until all three are written, so that the export is parsed once.
     """
-    rows = qualifying_rows(raw)
-    if checkpoint:
-        checkpoint_root(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+    rows = qualifying_rows(raw).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_star(_merged(star, rows), target)
+    finally:
+        rows.unpersist()
+
+
+def _merged(star: Star, rows: DataFrame) -> Star:
     fact = merge_fact(star.fact, latest_versions(rows))
     customers = star.customers.select(*CUSTOMER_COLUMNS).unionByName(
         new_dimension_rows(rows, star.customers, "customer_id", CUSTOMER_ATTRIBUTES))
@@ -110,7 +128,7 @@ def upsert_export_into_star(spark: SparkSession, source: str, target: str,
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("target must differ from source")
     raw = export if export is not None else read_export(spark, source)
-    write_star(upsert_star(read_star(spark, source), raw, checkpoint=True), target)
+    write_upserted_star(read_star(spark, source), raw, target)
     return read_star(spark, target).fact
 
 

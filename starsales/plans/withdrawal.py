@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsales.functions.joins import computed_once
-from starsales.plans.merge import qualifying_rows, upsert_star, write_star
+from starsales.plans.merge import qualifying_rows, write_upserted_star
 from starsales.schema import DELIVERY_ORDER, FACT_COLUMNS
 from starsales.session import output_root
 from starsales.sources.star import published_together, read_export, read_fact, read_star
@@ -42,7 +42,7 @@ def withdraw_delivery(spark: SparkSession, source: str, target: str, source_file
     """
     raw = export if export is not None else read_export(spark, source)
     with published_together(spark, target) as folder:
-        write_star(upsert_star(read_star(spark, source), raw.where(F.col("source_file") != source_file), checkpoint=True), folder)
+        write_upserted_star(read_star(spark, source), raw.where(F.col("source_file") != source_file), folder)
     return withdrawn_lines(read_fact(spark, source), raw, source_file)
 
 
