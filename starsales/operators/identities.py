@@ -25,6 +25,19 @@ def _with_a_letter_less(name: Column) -> Column:
     return F.when(F.length(name) >= LEAST_LETTERS, F.array_distinct(F.array_append(shorter, name))).otherwise(F.array(name))
 
 
+def _alike(first: DataFrame) -> DataFrame:
+    """Pairs of ``first_id`` whose long names differ in one letter at one place."""
+    # Forms meet by a hash of place and form; the names themselves are compared afterwards.  Both sides are the same
+    # rows in the same order, so they are dealt out once.
+    forms = (first.where(F.length("name") >= LEAST_LETTERS)
+             .withColumn("form", F.explode(_with_a_letter_less(F.col("name"))))
+             .select(F.xxhash64("place", "form").alias("form"), "place", "name", "first_id"))
+    return (forms.alias("one").join(forms.alias("other"), F.expr("one.form = other.form"))
+            .where("one.place = other.place and one.name < other.name and one.first_id != other.first_id")
+            .where("levenshtein(one.name, other.name) <= 1")
+            .select("one.first_id", F.col("other.first_id").alias("other_id")))
+
+
 def customer_identity_matches(addresses: DataFrame) -> DataFrame:
     """Customers who are one person: ``customer_id``, ``identity_id`` and the identity's ``id_count``.
 
@@ -43,12 +56,7 @@ def customer_identity_matches(addresses: DataFrame) -> DataFrame:
         .where("customer_id is not null and name is not null and place is not null").distinct())
     first = people.groupBy("place", "name").agg(F.min("customer_id").alias("first_id"))
     same = people.join(first, ["place", "name"]).where("customer_id != first_id").select("customer_id", "first_id")
-    forms = first.withColumn("form", F.explode(_with_a_letter_less(F.col("name"))))
-    other = forms.select("place", "form", F.col("name").alias("other_name"), F.col("first_id").alias("other_id"))
-    alike = (forms.join(other, ["place", "form"]).where("name < other_name and first_id != other_id")
-             .where(F.least(F.length("name"), F.length("other_name")) >= LEAST_LETTERS)
-             .where(F.levenshtein("name", "other_name") <= 1).select("first_id", "other_id"))
-    found = connected(same.union(alike))
+    found = connected(same.union(_alike(first)))
     counts = found.groupBy("component").agg(F.count("*").alias("id_count"))
     return found.join(counts, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("identity_id"), "id_count")
