@@ -20,6 +20,8 @@ Only that summary, one row per customer and hour, is windowed per customer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ from starsales.sources.star import read_customers, read_export, write_table
 CHUNK_SECONDS = 3600
 
 
-def _events(customers: DataFrame, raw: DataFrame) -> DataFrame:
-    attrs = F.struct(*[F.col(c) for c in CUSTOMER_ATTRIBUTES]).alias("attrs")
+def _events(customers: DataFrame, raw: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    attrs = F.struct(*[F.col(c) for c in attributes]).alias("attrs")
     stored = customers.select(
         "customer_id", attrs, F.lit(None).cast("timestamp").alias("valid_from"),
         F.lit(-1).cast("bigint").alias("chunk"),
@@ -47,15 +49,17 @@ def _events(customers: DataFrame, raw: DataFrame) -> DataFrame:
     return stored.unionByName(delivered)
 
 
-def customer_dim_history(customers: DataFrame, raw: DataFrame, checkpoint: bool = True) -> DataFrame:
+def customer_dim_history(customers: DataFrame, raw: DataFrame, checkpoint: bool = True,
+                         attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """Every customer's attribute versions; see the module docstring.
 
     The chunk-windowed rows feed both the chunk summary and the final
     versions; with ``checkpoint`` they are computed and shuffled once, saved
-    to the session's checkpoint folder, and read by both.
+    to the session's checkpoint folder, and read by both.  A change counts if it
+    is in one of ``attributes``; the others are neither read nor returned.
     """
     in_chunk = Window.partitionBy("customer_id", "chunk").orderBy("seq")
-    rows = (_events(customers, raw)
+    rows = (_events(customers, raw, attributes)
             .withColumn("_rn", F.row_number().over(in_chunk))
             .withColumn("_inner_start",
                         (F.col("_rn") > 1) & ~F.col("attrs").eqNullSafe(F.lag("attrs").over(in_chunk))))
@@ -95,7 +99,7 @@ def customer_dim_history(customers: DataFrame, raw: DataFrame, checkpoint: bool
             .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(versions),
                                                F.col("next_from")))
             .select("customer_id", "version", *[F.col(f"attrs.{c}").alias(c)
-                                                for c in CUSTOMER_ATTRIBUTES],
+                                                for c in attributes],
                     "valid_from", "valid_to",
                     (F.col("version") == F.col("total")).alias("is_current")))
 

@@ -16,9 +16,10 @@ from starsales.sources.star import read_customers, read_export, read_fact
 
 def sales_by_address_at_order_date_job(spark: SparkSession, source: str) -> DataFrame:
     raw = read_export(spark, source)
-    fact = merge_fact(read_fact(spark, source), latest_versions(qualifying_rows(raw)))
-    needed = computed_once(fact.select("customer_id", "order_date", "order_id", "sales", "profit"))
-    return sales_by_address_at_order_date(needed, customer_dim_history(read_customers(spark, source), raw))
+    columns = ["customer_id", "order_date", "order_id", "sales", "profit"]
+    fact = merge_fact(read_fact(spark, source), latest_versions(qualifying_rows(raw), ["row_id", *columns]))
+    regions = customer_dim_history(read_customers(spark, source), raw, attributes=["region"])
+    return sales_by_address_at_order_date(computed_once(fact.select(*columns)), regions)
 
 
 def monthly_figure_sources(fact: DataFrame, raw: DataFrame) -> DataFrame:
