@@ -27,7 +27,7 @@ GROUP_WORDS = 8
 #: by an aggregation that joins equal windows before they travel.
 BUCKET_RUNS = 20_000
 #: Packed text that a task sorts at a time; a bucket stays whole.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 2 << 20
 
 _BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
 _PLACE = np.uint64(2**28 - 1)

@@ -103,9 +103,12 @@ _known_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """The first ``count`` powers of ``base`` modulo 2**64."""
+    """The first ``count`` powers of ``base`` modulo 2**64.
+
+    They are kept for the next batches, a few more than were needed: every worker holds its own.
+    """
     if len(known := _known_powers.get(base, ())) < count:
-        known = _powers(base, max(count, 2 * SLICE_BYTES))
+        known = _powers(base, count + count // 8)
         if count <= 4 * SLICE_BYTES:
             _known_powers[base] = known
     return known[:count]

@@ -27,3 +27,9 @@ def test_removes_what_a_full_count_finds(spark, window, bucket_runs):
     found = remove_repeats(documents(spark, texts), window, bucket_runs).collect()
     assert len(found) == len(texts) + 1
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected(texts, window)
+
+
+def test_workers_keep_no_more_powers_than_their_texts_need():
+    from starsales.llm import text_arrays
+    assert text_arrays.powers(7, 1000)[:3].tolist() == [1, 7, 49]
+    assert len(text_arrays._known_powers[7]) < 2000
