@@ -9,7 +9,7 @@ rare rest, which no text holds often, looks its counts up in that table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,8 @@ PARTS = 2
 TASK_BYTES = 64 << 20
 #: Bytes of text whose words a task counts before it passes them on.
 COUNT_BYTES = 4 << 20
+#: Bytes of text that a task scores at a time, beside the model that it holds.
+SCORE_BYTES = 1 << 20
 #: The code of the token that ends every text.  As a word it is the empty string, which no text holds.
 END = 0x2E
 
@@ -113,16 +115,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The code of each word instead of the word, which may be long."""
+    for batch in byte_slices(batches, "word"):
+        texts = texts_of(batch.column("word"))
+        codes = span_hashes(texts.data, texts.starts[:-1], texts.starts[1:])
+        codes[texts.starts[:-1] == texts.starts[1:]] = END
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), batch.column("count")], ["code", "count"])
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """What every task needs to know about the words of ``counts``."""
+    """What every task needs to know about the words of ``counts``.
+
+    Tasks turn the words into codes, so that only two numbers a word pass through Spark's driver.
+    """
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     tokens, words, new, known = counts.agg(F.sum("count"), F.count("*"), once, twice).first()
-    frequent = (counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toArrow())
-    column = pa.concat_arrays([*frequent.column("word").chunks, pa.array([], pa.string())])
-    texts = texts_of(column)
-    codes = span_hashes(texts.data, texts.starts[:-1], texts.starts[1:])
-    codes[texts.starts[:-1] == texts.starts[1:]] = END
-    held = frequent.column("count").to_numpy()
+    frequent = (counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS)
+                .mapInArrow(_coded, "code long, count long").toArrow())
+    codes, held = frequent.column("code").to_numpy().view(np.uint64), frequent.column("count").to_numpy()
     single = CLASSES // 2
     classes = single + 1 + (mixed(codes) % np.uint64(CLASSES - single - 1)).astype(np.int16)
     classes[:single] = np.arange(1, len(classes[:single]) + 1)
@@ -164,12 +175,14 @@ def _changes(column: pa.Array, classes: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, classes).astype(np.float32)
 
 
-def _changed_rows(at: np.ndarray, uses: np.ndarray, change: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for first in range(0, len(at), 8192):
-        part = slice(first, first + 8192)
+def _changed_rows(uses: np.ndarray, change: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The rows that were used, with the change that each has, worked out for a few rows at a time."""
+    used = np.flatnonzero(uses)
+    for first in range(0, len(used), 8192):
+        at = used[first:first + 8192]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(at[part].astype(np.int32)), pa.array(uses[part]),
-             pa.array([r.tobytes() for r in change[part].astype(np.float16)], pa.binary())], ["row", "uses", "change"])
+            [pa.array(at.astype(np.int32)), pa.array(uses[at]),
+             pa.array([r.tobytes() for r in change(at).astype(np.float16)], pa.binary())], ["row", "uses", "change"])
 
 
 def _learner(sent: Broadcast):
@@ -179,8 +192,7 @@ def _learner(sent: Broadcast):
         for batch in byte_slices(batches, "text"):
             tokens, _, _ = tokens_of(texts_of(batch.column("text"), lower=True))
             learn_from(own, context_rows(tokens.codes, tokens.starts, len(own.table)), words.entries(tokens.codes)[0])
-        at = np.flatnonzero(own.uses > model.uses)
-        yield from _changed_rows(at, own.uses[at] - model.uses[at], own.table[at] - model.table[at])
+        yield from _changed_rows(own.uses - model.uses, lambda at: own.table[at] - model.table[at])
 
     return learn
 
@@ -194,8 +206,7 @@ def _merger(rows: int, classes: int):
             places = Places.of(at)
             add_rows(change, places, _changes(batch.column("change"), classes) * used[:, None].astype(np.float32),
                      np.ones(len(places.named), np.float32))
-        at = np.flatnonzero(uses)
-        yield from _changed_rows(at, uses[at], change[at] / uses[at][:, None])
+        yield from _changed_rows(uses, lambda at: change[at] / uses[at][:, None])
 
     return merge
 
@@ -203,13 +214,12 @@ def _merger(rows: int, classes: int):
 PARTIAL = "row long, doc_id long, word string, n_tokens long, times long, base_score double, score double"
 
 
-def _scorer(model: ClassModel, words: Vocabulary):
+def _scorer(sent: Broadcast):
     """Scores each text's known words at once, and lists its other words with what their contexts say."""
-    total = words.tokens + words.words + 1
-
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = model.copy()
-        for batch in byte_slices(batches, "text"):
+        model, words = sent.value
+        own, total = model.copy(), words.tokens + words.words + 1
+        for batch in byte_slices(batches, "text", SCORE_BYTES):
             texts = texts_of(batch.column("text"), lower=True)
             tokens, first, end = tokens_of(texts)
             classes, counts = words.entries(tokens.codes)
@@ -252,7 +262,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = saved(word_counts(training))
     words = vocabulary(counts)
     model = train(training, words)
-    partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_scorer(model.packed(), words), PARTIAL)
+    # A worker loads what is sent by itself once for all its tasks.
+    sent = docs.sparkSession.sparkContext.broadcast((model.packed(), words))
+    partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_scorer(sent), PARTIAL)
     # A text's own row has no word to look up.  It gets a key that no word can have and that is never frequent.
     partial = partial.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string"))))
     found = partial.join(counts, "word", "left")

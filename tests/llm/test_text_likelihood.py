@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsales.llm import text_likelihood
 from starsales.llm.class_model import ClassModel, Places, add_rows, class_scores, context_rows, learn_from
-from starsales.llm.text_likelihood import is_held_out, score_texts
+from starsales.llm.text_likelihood import is_held_out, score_texts, vocabulary
 from tests.llm.corpus import documents, made_up_texts, words
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
@@ -42,6 +43,19 @@ def test_counts_and_base_scores_are_exact(spark, monkeypatch, known):
         assert r["score"] < 0
 
 
+def test_the_driver_gets_no_words(spark):
+    """8 MB of made-up long words, of which the driver needs a code and a count each."""
+    counts = spark.range(64).select(F.concat("id", F.repeat(F.lit("x"), 1 << 17)).alias("word"), F.lit(2).cast("long").alias("count"))
+    tracemalloc.start()
+    try:
+        found = vocabulary(counts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(found.codes.tolist())) == 64 and found.tokens == 128
+    assert most < 4 << 20
+
+
 def test_the_model_predicts_held_out_texts_better_than_frequencies(spark):
     """Words of two made-up languages that never mix: the words before tell which one comes next."""
     chosen = random.Random(4)
