@@ -1,8 +1,10 @@
 """A maximum-entropy model of the next word's class, with context features hashed into one table.
 
-A class's score is its base score plus what each feature of the context has stored for it; the
-classes' probabilities are the softmax of these scores.  The table has a fixed number of rows, and
-features whose hashes meet share one, so the model's size doesn't depend on the corpus.
+A class is told in two choices, its group of classes and then the class within the group, so that a
+token needs the scores of a few options only, not of all classes.  An option's score is its base score
+plus what each feature of the context has stored for it; the probabilities of a choice's options are the
+softmax of these scores.  The table has a fixed number of rows, and features whose hashes meet share
+one, so the model's size doesn't depend on the corpus.
 """
 
 from __future__ import annotations
@@ -15,21 +17,22 @@ import numpy as np
 from starsales.llm.text_arrays import mixed
 
 #: Tokens that are scored, or learned from, at a time.
-BATCH_TOKENS = 4096
-#: Tokens whose classes are compared at a time, few enough for a processor's cache.
-BLOCK_TOKENS = 512
-#: Rows for one place of the table that are added one by one.
-TURNS = 8
+BATCH_TOKENS = 2048
+#: Rows that follow each other in one running sum; all running sums of a batch move on together.
+RUN = 64
 #: Scores are kept within these bounds, so that their exponentials stay finite.
 LIMIT = 80.0
-#: How far a feature moves at its first use; later moves shrink with the root of the uses.
-FIRST_STEP = 2.0
+#: How far a feature's scores for a choice move at their first use; later moves shrink with the root of the uses.
+FIRST_STEP = 1.2
 #: The context before a text's first token.
 _START = np.uint64(0x5354415254)
 
 
 class ClassModel(NamedTuple):
-    """Base scores by class; scores by feature row and class; how often each row was learned from."""
+    """Base scores by choice and option; the same by feature row; how often each row's choice was learned from.
+
+    Choice 0 is between the groups, and choice ``1 + g`` between the classes of group ``g``.
+    """
 
     base: np.ndarray
     table: np.ndarray
@@ -37,7 +40,13 @@ class ClassModel(NamedTuple):
 
     @classmethod
     def new(cls, base: np.ndarray, rows: int) -> ClassModel:
-        return cls(base.astype(np.float32), np.zeros((rows, len(base)), np.float32), np.zeros(rows, np.int64))
+        """A model that has learned nothing yet; ``base`` has the logarithm of each class's probability."""
+        groups = int(len(base) ** 0.5)
+        options = -(-len(base) // groups)
+        scores = np.full((1 + groups, max(groups, options)), -1e9)
+        scores[1:, :options].flat[:len(base)] = base
+        scores[0, :groups] = np.logaddexp.reduce(scores[1:], axis=1)
+        return cls(scores.astype(np.float32), np.zeros((rows, *scores.shape), np.float32), np.zeros((rows, len(scores)), np.int64))
 
     def packed(self) -> ClassModel:
         """The same in half the room, for sending it to tasks."""
@@ -60,18 +69,30 @@ def context_rows(codes: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray
     return np.stack([(mixed(f + np.uint64(2)) % np.uint64(rows)).astype(np.int32) for f in features], 1)
 
 
-def _odds(model: ClassModel, features: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """How likely every class is for each token, not yet divided by the sum; written to ``out``."""
-    more = np.empty((BLOCK_TOKENS, out.shape[1]), np.float32)
-    for first in range(0, len(features), BLOCK_TOKENS):
-        part = features[first:first + BLOCK_TOKENS]
-        here, next_ = out[first:first + len(part)], more[:len(part)]
-        np.take(model.table, part[:, 0], axis=0, out=here, mode="clip")
-        for column in part.T[1:]:
-            here += np.take(model.table, column, axis=0, out=next_, mode="clip")
-        here += model.base
-        np.exp(np.clip(here, -LIMIT, LIMIT, out=here), out=here)
-    return out[:len(features)]
+class Choices(NamedTuple):
+    """Both choices of several tokens, all first ones before all second ones.
+
+    ``at`` has a row for each feature: the places of the choices among those of all table rows.
+    """
+
+    kind: np.ndarray
+    taken: np.ndarray
+    at: np.ndarray
+
+    @classmethod
+    def of(cls, model: ClassModel, features: np.ndarray, classes: np.ndarray) -> Choices:
+        kinds, options = model.base.shape
+        group, within = np.divmod(classes, options)
+        kind = np.concatenate([np.zeros_like(group), 1 + group])
+        return cls(kind, np.concatenate([group, within]), np.tile(features.T.astype(np.int64) * kinds, 2) + kind)
+
+
+def _odds(model: ClassModel, choices: Choices) -> np.ndarray:
+    """How likely every option of each choice is, not yet divided by the sum."""
+    out, table = np.take(model.base, choices.kind, axis=0), model.table.reshape(-1, model.base.shape[1])
+    for at in choices.at:
+        out += np.take(table, at, axis=0)
+    return np.exp(np.clip(out, -LIMIT, LIMIT, out=out), out=out)
 
 
 def _batches(count: int) -> Iterator[slice]:
@@ -80,10 +101,12 @@ def _batches(count: int) -> Iterator[slice]:
 
 def class_scores(model: ClassModel, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's own class."""
-    out, room = np.zeros(len(classes)), np.empty((BATCH_TOKENS, len(model.base)), np.float32)
+    out = np.zeros(len(classes))
     for part in _batches(len(classes)):
-        odds = _odds(model, features[part], room)
-        out[part] = np.log10(odds[np.arange(len(odds)), classes[part]] / odds.sum(1))
+        choices = Choices.of(model, features[part], classes[part])
+        odds = _odds(model, choices)
+        likely = odds[np.arange(len(odds)), choices.taken] / np.einsum("ij->i", odds)
+        out[part] = np.log10(likely).reshape(2, -1).sum(0)
     return out
 
 
@@ -97,42 +120,42 @@ class Places(NamedTuple):
 
     @classmethod
     def of(cls, at: np.ndarray) -> Places:
-        order = np.argsort(at)
-        first = np.flatnonzero(np.diff(at[order], prepend=-1))
-        return cls(at[order[first]], np.diff(first, append=len(at)), first, order)
+        # Place and position in one number: sorting these is several times faster than sorting positions by place.
+        both = np.sort(at.astype(np.int64) << 32 | np.arange(len(at)))
+        at, order = both >> 32, both & 0xFFFFFFFF
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        return cls(at[first], np.diff(first, append=len(at)), first, order)
 
 
-def add_rows(table: np.ndarray, places: Places, rows: np.ndarray, factors: np.ndarray) -> None:
-    """Add to each named place of a table the sum of its ``rows`` times the place's factor.
+def _sums(places: Places, rows: np.ndarray) -> np.ndarray:
+    """The sum of each place's ``rows``, as the difference between two running sums over all of them."""
+    order = np.append(places.order, np.zeros(-len(places.order) % RUN, np.int64)).reshape(-1, RUN).T
+    runs = np.take(rows, order, axis=0).astype(np.float64)
+    for before, here in zip(runs, runs[1:]):
+        here += before
+    runs[:, 1:] += runs[-1, :-1].cumsum(0)
+    run, step = np.divmod(places.first + places.size - 1, RUN)
+    return np.diff(np.take(runs.reshape(-1, rows.shape[1]), step * runs.shape[1] + run, axis=0), axis=0, prepend=0)
 
-    Rows for a place that is named often are added up first.  The others are added in turns, each of
-    which names a place once.
-    """
-    named, size, first, order = places
-    often = size > TURNS
-    for place in np.flatnonzero(often).tolist():
-        same = order[first[place]:first[place] + size[place]]
-        table[named[place]] += factors[place] * rows[same].sum(0)
-    left = np.flatnonzero(~often)
-    for turn in range(size[left].max(initial=0)):
-        left = left[size[left] > turn]
-        for begin in range(0, len(left), BLOCK_TOKENS):
-            some = left[begin:begin + BLOCK_TOKENS]
-            change = rows[order[first[some] + turn]]
-            change *= factors[some, None]
-            change += table[named[some]]
-            table[named[some]] = change
+
+def add_rows(table: np.ndarray, places: Places, rows: np.ndarray, factors: np.ndarray) -> None:
+    """Add to each named place of a table the sum of its ``rows`` times the place's factor."""
+    change = (_sums(places, rows) * factors[:, None]).astype(table.dtype)
+    change += np.take(table, places.named, axis=0)
+    # Whole rows as single values, which numpy writes faster than rows of numbers.
+    row = np.dtype((np.void, change.itemsize * change.shape[1]))
+    np.put(table.view(row), places.named, change.view(row))
 
 
 def learn_from(model: ClassModel, features: np.ndarray, classes: np.ndarray) -> None:
     """Move the model's table along the likelihood's slope, one batch of tokens after the other."""
-    width, room = features.shape[1], np.empty((BATCH_TOKENS, len(model.base)), np.float32)
+    table, uses = model.table.reshape(-1, model.base.shape[1]), model.uses.reshape(-1)
     for part in _batches(len(classes)):
-        slope = _odds(model, features[part], room)
-        slope /= -slope.sum(1, keepdims=True)
-        slope[np.arange(len(slope)), classes[part]] += 1
-        for column in features[part].T:
-            places = Places.of(column)
-            model.uses[places.named] += places.size
-            steps = FIRST_STEP / np.sqrt(model.uses[places.named] * places.size * width)
-            add_rows(model.table, places, slope, steps.astype(np.float32))
+        choices = Choices.of(model, features[part], classes[part])
+        slope = _odds(model, choices)
+        slope /= -np.einsum("ij->i", slope)[:, None]
+        slope[np.arange(len(slope)), choices.taken] += 1
+        places = Places.of(choices.at.ravel())
+        uses[places.named] += places.size
+        steps = FIRST_STEP / np.sqrt(uses[places.named] * places.size * len(choices.at))
+        add_rows(table, places._replace(order=places.order % len(slope)), slope, steps)

@@ -35,8 +35,8 @@ PARTS = 2
 TASK_BYTES = 64 << 20
 #: Bytes of text whose words a task counts before it passes them on.
 COUNT_BYTES = 4 << 20
-#: Bytes of text that a task scores at a time, beside the model that it holds.
-SCORE_BYTES = 1 << 20
+#: Bytes of text that a task scores, or learns from, at a time, beside the model that it holds.
+MODEL_BYTES = 1 << 20
 #: The code of the token that ends every text.  As a word it is the empty string, which no text holds.
 END = 0x2E
 
@@ -144,52 +144,60 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       (new + 1) / (new + 2 * known + 2))
 
 
+#: What tasks tell of the rows that they changed.
+CHANGES = "row int, uses binary, change binary"
+
+
 def train(docs: DataFrame, words: Vocabulary) -> ClassModel:
     """Learn the classes' contexts from every text of ``docs`` (``doc_id``, ``text``).
 
     Each task learns on from the common model over its own texts and returns the rows of the table
-    that it changed.  A row's new value is the mean of the tasks' values, weighted by their uses of it.
+    that it changed.  A row's new scores are the mean of the tasks' scores, weighted by their uses of them.
     Only the table, whose size is fixed, passes through Spark's driver.
     """
     # Class 0 always stays possible, for words that no training text has.
     mass = np.maximum(words.mass, np.arange(CLASSES) == 0)
     rows = min(TABLE_ROWS, 1 << (words.tokens // ROW_TOKENS).bit_length())
-    model = ClassModel.new(np.where(mass > 0, np.log(np.maximum(mass, 1) / mass.sum()), -1e9), rows)
+    model = ClassModel.new(np.where(mass > 0, np.log(np.maximum(mass, 1) / mass.sum()), -1e9), rows).packed()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = 1 + min(size // PARTS // TASK_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     for part in range(PARTS):
         chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part).select("text").coalesce(tasks)
         # Sent by itself, so that the tasks' copies can go as soon as the part is learned.
-        sent = docs.sparkSession.sparkContext.broadcast((model.packed(), words))
-        found = chosen.mapInArrow(_learner(sent), "row int, uses long, change binary")
-        merged = found.repartition("row").mapInArrow(_merger(*model.table.shape), "row int, uses long, change binary").toArrow()
-        for batch in merged.to_batches():
-            at = batch.column("row").to_numpy()
-            model.table[at] += _changes(batch.column("change"), CLASSES)
-            model.uses[at] += batch.column("uses").to_numpy()
+        sent = docs.sparkSession.sparkContext.broadcast((model, words))
+        found = chosen.mapInArrow(_learner(sent), CHANGES)
+        merged = found.repartition("row").mapInArrow(_merger(model.table.shape), CHANGES)
+        # One partition after the other, so that Spark's driver never holds all changes beside the table.
+        for row, uses, change in merged.toLocalIterator():
+            model.table[row] += np.frombuffer(change, np.float16).reshape(model.base.shape)
+            model.uses[row] += np.frombuffer(uses, np.int64)
         sent.destroy()
-    return model
+    # Scores need no counts of uses, so that tasks needn't hold them.
+    return model._replace(uses=np.zeros((0, model.uses.shape[1]), np.int64))
 
 
-def _changes(column: pa.Array, classes: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, classes).astype(np.float32)
+def _changes(batch: pa.RecordBatch, shape: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a table of that shape, their uses and their changes."""
+    held = lambda name, kind: np.frombuffer(b"".join(batch.column(name).to_pylist()), kind)
+    return (batch.column("row").to_numpy(), held("uses", np.int64).reshape(-1, shape[1]),
+            held("change", np.float16).reshape(-1, *shape[1:]).astype(np.float32))
 
 
 def _changed_rows(uses: np.ndarray, change: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The rows that were used, with the change that each has, worked out for a few rows at a time."""
-    used = np.flatnonzero(uses)
+    used = np.flatnonzero(uses.any(1))
+    binary = lambda rows: pa.array([row.tobytes() for row in rows], pa.binary())
     for first in range(0, len(used), 8192):
         at = used[first:first + 8192]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)), pa.array(uses[at]),
-             pa.array([r.tobytes() for r in change(at).astype(np.float16)], pa.binary())], ["row", "uses", "change"])
+            [pa.array(at.astype(np.int32)), binary(uses[at]), binary(change(at).astype(np.float16))], ["row", "uses", "change"])
 
 
 def _learner(sent: Broadcast):
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = sent.value
         own = model.copy()
-        for batch in byte_slices(batches, "text"):
+        for batch in byte_slices(batches, "text", MODEL_BYTES):
             tokens, _, _ = tokens_of(texts_of(batch.column("text"), lower=True))
             learn_from(own, context_rows(tokens.codes, tokens.starts, len(own.table)), words.entries(tokens.codes)[0])
         yield from _changed_rows(own.uses - model.uses, lambda at: own.table[at] - model.table[at])
@@ -197,16 +205,16 @@ def _learner(sent: Broadcast):
     return learn
 
 
-def _merger(rows: int, classes: int):
+def _merger(shape: tuple[int, int, int]):
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change, uses = np.zeros((rows, classes), np.float32), np.zeros(rows, np.int64)
+        change, uses = np.zeros(shape, np.float32), np.zeros(shape[:2], np.int64)
         for batch in batches:
-            at, used = batch.column("row").to_numpy(), batch.column("uses").to_numpy()
-            uses += np.bincount(at, used, rows).astype(np.int64)
+            at, used, changed = _changes(batch, shape)
             places = Places.of(at)
-            add_rows(change, places, _changes(batch.column("change"), classes) * used[:, None].astype(np.float32),
-                     np.ones(len(places.named), np.float32))
-        yield from _changed_rows(uses, lambda at: change[at] / uses[at][:, None])
+            changed *= used[:, :, None]
+            for table, rows in (uses, used), (change.reshape(len(change), -1), changed.reshape(len(at), -1)):
+                add_rows(table, places, rows, np.ones(len(places.named)))
+        yield from _changed_rows(uses, lambda at: change[at] / np.maximum(uses[at], 1)[:, :, None])
 
     return merge
 
@@ -219,7 +227,7 @@ def _scorer(sent: Broadcast):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = sent.value
         own, total = model.copy(), words.tokens + words.words + 1
-        for batch in byte_slices(batches, "text", SCORE_BYTES):
+        for batch in byte_slices(batches, "text", MODEL_BYTES):
             texts = texts_of(batch.column("text"), lower=True)
             tokens, first, end = tokens_of(texts)
             classes, counts = words.entries(tokens.codes)
@@ -263,7 +271,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words = vocabulary(counts)
     model = train(training, words)
     # A worker loads what is sent by itself once for all its tasks.
-    sent = docs.sparkSession.sparkContext.broadcast((model.packed(), words))
+    sent = docs.sparkSession.sparkContext.broadcast((model, words))
     partial = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_scorer(sent), PARTIAL)
     # A text's own row has no word to look up.  It gets a key that no word can have and that is never frequent.
     partial = partial.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string"))))

@@ -91,6 +91,13 @@ def test_class_probabilities_sum_to_one_and_learning_raises_them():
     assert np.allclose(total, 1, atol=1e-5)
 
 
+def test_a_token_needs_few_scores_of_many_classes():
+    """Of each context feature's row: the scores of the groups, and of the classes in the token's group."""
+    model = ClassModel.new(np.log(np.full(128, 1 / 128)), 512)
+    learn_from(model, np.array([[1, 2, 3]]), np.array([77]))
+    assert 0 < np.count_nonzero(model.table) <= 3 * 2 * 16
+
+
 def test_contexts_stay_within_a_text():
     codes = np.array([5, 6, 7, 5, 6, 7, 9, 5, 6], np.uint64)
     rows = context_rows(codes, np.array([0, 3, 6, 7]), 1 << 20)
